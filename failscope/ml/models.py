@@ -34,8 +34,8 @@ def train_forest(matrix: DataFrame, label: str = "label", **overrides) -> Random
 
 def train_boosted(matrix: DataFrame, label: str = "label", **overrides) -> GBTClassificationModel:
     params = {**BOOSTED_PARAMS, **overrides}
-    est = GBTClassifier(featuresCol="_vec", labelCol=label, predictionCol="_pred",
-                        probabilityCol="_prob", rawPredictionCol="_raw", **params)
+    est = GBTClassifier(featuresCol="_vec", labelCol=label, predictionCol="_pred", **params)
+    est = est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     return est.fit(as_vectors(matrix))
 
 

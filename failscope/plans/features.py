@@ -311,3 +311,92 @@ def history_feature_table_columns(spark: SparkSession, data_dir: str) -> list[st
     """Column names of the trailing-window table, from its plan (no job runs)."""
     feats = history_rows(spark, data_dir, CALENDAR.history_start, CALENDAR.history_end)
     return label_horizon(feats, common.faults(spark, data_dir)).columns
+
+
+# ------------------------------------------------------------- late merge
+def fold_late_readings(spark: SparkSession, table: str, late: DataFrame, panel_rows: DataFrame,
+                       faults: DataFrame, start: _dt.date, end: _dt.date, horizon_days: int = 30) -> None:
+    """Fold late readings into the stored labelled feature table at ``table``.
+
+    A reading of day d can change the features of its disk on days d..d+30
+    only; those disk-days are recomputed from ``panel_rows`` (all readings,
+    on time and late) and replace their stored rows. Other disks are left in
+    place.
+    """
+    from failscope.sources.tables import read_keyed, replace_keys
+
+    hit = late.select(*K, F.explode(F.sequence(F.col("dt"), F.date_add("dt", MONTH_WINDOW))).alias("dt")).where(
+        F.col("dt").between(start, end)).distinct()
+    keys = hit.select(*K).distinct()
+    mine = panel_rows.join(keys, K, "left_semi")
+    fresh = history_columns(mine).join(hit, [*K, "dt"], "left_semi")
+    fresh = label_horizon(fresh, faults, horizon_days)
+    stored = read_keyed(spark, table).drop("bucket")
+    kept = stored.join(keys, K, "left_semi").join(hit, [*K, "dt"], "left_anti")
+    replace_keys(spark, table, keys, kept.unionByName(fresh.select(*stored.columns)), columns=stored.columns)
+
+
+def history_features_late_merge(spark: SparkSession, data_dir: str, start: _dt.date = CALENDAR.history_start,
+                                end: _dt.date = CALENDAR.history_end) -> DataFrame:
+    """Build the labelled trailing-window table from the readings that had
+    arrived by the end of ``end``, then fold in the readings that arrived
+    later, recomputing only the disk-days they affect. The result equals the
+    table built from all readings."""
+    from failscope.sources.tables import read_keyed, write_keyed
+    from failscope.sources.telemetry import accepted_log_rows, collapse_daily, raw_days
+
+    cutoff = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
+    lo = start - _dt.timedelta(days=MONTH_WINDOW)
+    rows = accepted_log_rows(raw_days(common.raw_log(spark, data_dir), lo, end), HISTORY_BASE).where(
+        F.col("dt").between(lo, end))
+    keep = ["collected_at", *HISTORY_BASE, "manufacturer"]
+    on_time = collapse_daily(rows.where(F.col("collected_at") < F.lit(cutoff)), ["collected_at"], keep=keep)
+    everything = collapse_daily(rows, ["collected_at"], keep=keep)
+    faults = common.faults(spark, data_dir).cache()
+    out = run_folder(spark, "history_features_late_merge")
+    first = label_horizon(history_columns(on_time).where(F.col("dt").between(start, end)), faults)
+    write_keyed(first, out)
+    late = rows.where(F.col("collected_at") >= F.lit(cutoff)).select(*K, "dt")
+    fold_late_readings(spark, out, late, everything, faults, start, end)
+    return read_keyed(spark, out).drop("bucket").select(*first.columns)
+
+
+def _history_table_sql() -> str:
+    lo, hi = CALENDAR.history_start, CALENDAR.history_end
+    return with_ctes(clean_panel_sql(HISTORY_BASE), FAULTS_SQL, _trailing_sql("panel")) + f"""
+SELECT t.*, f.fault_time, coalesce(f.tag, -1) AS tag,
+  CASE WHEN datediff('day', t.dt, f.fault_time) <= 30 THEN 1 ELSE 0 END AS get_fault_in_30_days
+FROM t LEFT JOIN fault_log f USING (serial_number, model) WHERE t.dt BETWEEN DATE '{lo}' AND DATE '{hi}'"""
+
+
+HISTORY_FEATURE_TABLE_SQL = _history_table_sql()
+HISTORY_FEATURES_LATE_MERGE_SQL = HISTORY_FEATURE_TABLE_SQL
+
+
+def _change_sql(src_ctes: list[str], src: str, lookback: int | None, where: str = "") -> str:
+    w = "PARTITION BY serial_number, model ORDER BY "
+    if lookback is None:
+        cur = f"{w}dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        prev = f"{w}dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    else:
+        cur = f"{w}dn RANGE BETWEEN {lookback} PRECEDING AND CURRENT ROW"
+        prev = f"{w}dn RANGE BETWEEN {lookback} PRECEDING AND 1 PRECEDING"
+    fills = []
+    for c in USABLE:
+        fills += [f"last_value({c} IGNORE NULLS) OVER ({cur}) AS {c}",
+                  f"last_value({c} IGNORE NULLS) OVER ({prev}) AS {c}_shift"]
+    cols = []
+    for c in USABLE:
+        r = f"abs(({c} - {c}_shift) / {c}_shift)"
+        cols += [c, f"{c}_shift", f"{c} - {c}_shift AS {c}_diff",
+                 f"CASE WHEN {c}_shift <> 0 THEN (CASE WHEN {r} > 1 THEN 1.0 ELSE {r} END) END AS {c}_diff_rate"]
+    return with_ctes(*src_ctes, f"""
+f AS (SELECT serial_number, model, dt, {", ".join(fills)} FROM
+      (SELECT *, datediff('day', DATE '1970-01-01', dt) AS dn FROM {src}))""") + \
+        f" SELECT serial_number, model, dt, {', '.join(cols)} FROM f {where}"
+
+
+CHANGE_FEATURES_SQL = _change_sql([clean_panel_sql(USABLE)], "panel", None)
+STREAM_CHANGE_FEATURES_SQL = _change_sql(
+    [clean_panel_sql(USABLE), clean_feed_sql(USABLE), unified_sql(["log", "feed"], USABLE)], "history",
+    LOOKBACK_DAYS, f"WHERE dt BETWEEN DATE '{CALENDAR.score_start}' AND DATE '{CALENDAR.score_end}'")

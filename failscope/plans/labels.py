@@ -187,3 +187,68 @@ def label_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("split", "model", "rows_before", "positives_before",
                     F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
                     F.coalesce("positives_after", F.lit(0)).cast("long").alias("positives_after"))
+
+
+def _training_set_sql() -> str:
+    """Reference for ``change_rate_training_set``: ``ts`` holds its rows."""
+    w = "PARTITION BY serial_number, model, split ORDER BY dt"
+    fills = []
+    for c in USABLE:
+        fills.append(f"last_value({c} IGNORE NULLS) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}")
+        fills.append(f"last_value({c} IGNORE NULLS) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+                     f"AS {c}_shift")
+    feats = []
+    for c in USABLE:
+        r = f"abs(({c} - {c}_shift) / {c}_shift)"
+        value = f"{c} / 24" if c == "smart_9raw" else c
+        feats += [f"{value} AS {c}", f"{c}_shift", f"{c} - {c}_shift AS {c}_diff",
+                  f"CASE WHEN {c}_shift <> 0 THEN (CASE WHEN {r} > 1 THEN 1.0 ELSE {r} END) END AS {c}_diff_rate"]
+    h, io = "(smart_9raw / 24)", "(smart_241raw + smart_242raw)"
+    feats += [
+        "smart_5raw - smart_197raw AS remap_cnt", "smart_197raw + smart_198raw AS bad_sector_cnt",
+        f"{io} AS io_total", f"CASE WHEN {h} <> 0 THEN {io} / {h} END AS io_avg",
+        f"CASE WHEN smart_12raw = 0 THEN (CASE WHEN {io} <> 0 THEN -1.0 END) ELSE {io} / smart_12raw END "
+        "AS io_avg_start",
+        f"CASE WHEN smart_12raw = 0 THEN (CASE WHEN {h} <> 0 THEN -1.0 END) ELSE {h} / smart_12raw END "
+        "AS time_per_start",
+    ]
+    names = [f"{c}{s}" for c in USABLE for s in ("", "_shift", "_diff", "_diff_rate")] + [
+        "remap_cnt", "bad_sector_cnt", "io_total", "io_avg", "io_avg_start", "time_per_start"]
+    (_, ts, te), (_, vs, ve) = SPLITS
+    cand = "(split = 'train' AND get_fault_in_30_days = 0 AND tag <> -1)"
+    types = " OR ".join(f"(model = {m} AND tag IN ({', '.join(map(str, t))}))" for m, t in LEARNABLE_TAGS.items())
+    filled = ", ".join(f"coalesce({n}, -1) AS {n}" for n in names)
+    return with_ctes(clean_panel_sql(USABLE), FAULTS_SQL, f"""
+sp AS (SELECT *, CASE WHEN dt BETWEEN DATE '{ts}' AND DATE '{te}' THEN 'train'
+                      WHEN dt BETWEEN DATE '{vs}' AND DATE '{ve}' THEN 'valid' END AS split FROM panel),
+f AS (SELECT split, serial_number, model, dt, {", ".join(fills)} FROM sp WHERE split IS NOT NULL),
+ch AS (SELECT split, serial_number, model, dt, {", ".join(feats)} FROM f),
+lab AS (SELECT ch.*, fl.fault_time, coalesce(fl.tag, -1) AS tag,
+  CASE WHEN datediff('day', ch.dt, fl.fault_time) <= {HORIZON_DAYS} THEN 1 ELSE 0 END AS get_fault_in_30_days
+  FROM ch LEFT JOIN fault_log fl USING (serial_number, model)),
+gap AS (SELECT *, CASE WHEN {cand} THEN row_number() OVER (PARTITION BY serial_number, model, split, {cand}
+  ORDER BY dt DESC, fault_time DESC, tag DESC) END AS rn FROM lab),
+ts AS (SELECT split, serial_number, model, dt, {filled}, fault_time, tag, get_fault_in_30_days FROM gap
+  WHERE split <> 'train' OR ((rn IS NULL OR rn > {GAP_ROWS}) AND ({types})))""")
+
+
+TRAINING_SET_SQL = _training_set_sql()
+CHANGE_RATE_TRAINING_SET_SQL = TRAINING_SET_SQL + " SELECT * FROM ts"
+
+
+def _balance_sql() -> str:
+    (_, ts, te), (_, vs, ve) = SPLITS
+    return TRAINING_SET_SQL + f""",
+pl AS (SELECT p.model, CASE WHEN p.dt BETWEEN DATE '{ts}' AND DATE '{te}' THEN 'train'
+                      WHEN p.dt BETWEEN DATE '{vs}' AND DATE '{ve}' THEN 'valid' END AS split,
+  CASE WHEN datediff('day', p.dt, f.fault_time) <= {HORIZON_DAYS} THEN 1 ELSE 0 END AS y
+  FROM panel p LEFT JOIN fault_log f USING (serial_number, model)),
+b AS (SELECT split, model, count(*) AS rows_before, sum(y) AS positives_before FROM pl WHERE split IS NOT NULL
+      GROUP BY ALL),
+a AS (SELECT split, model, count(*) AS rows_after, sum(get_fault_in_30_days) AS positives_after FROM ts GROUP BY ALL)
+SELECT b.split, b.model, rows_before, CAST(positives_before AS BIGINT) AS positives_before,
+  coalesce(rows_after, 0) AS rows_after, CAST(coalesce(positives_after, 0) AS BIGINT) AS positives_after
+FROM b LEFT JOIN a USING (split, model)"""
+
+
+LABEL_BALANCE_REPORT_SQL = _balance_sql()

@@ -65,7 +65,9 @@ def screen_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("corr")) for c in feats])
     rows = one.select(F.explode(items).alias("e")).select("e.*")
     rows = rows.withColumn("corr", F.when(~F.isnan("corr"), F.col("corr")))
-    w = Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("feature").asc())
+    # Rounded so that equal correlations (collinear features) tie exactly
+    # whatever the summation order, and fall back to the name order.
+    w = Window.orderBy(F.round(F.abs("corr"), 12).desc_nulls_last(), F.col("feature").asc())
     return rows.withColumn("abs_rank", F.row_number().over(w))
 
 
@@ -235,3 +237,36 @@ def preliminary_threshold_alerts(spark: SparkSession, data_dir: str, threshold:
     alerts = first_alert_per_entity(threshold_alerts(scored, threshold, segment={"model": 2}))
     write_alert_file(format_alerts(alerts), f"{out}/submission")
     return read_alert_file(spark, f"{out}/submission")
+
+
+def _rule_auc_sql() -> str:
+    from failscope.plans.labels import TRAINING_SET_SQL
+
+    return TRAINING_SET_SQL + """,
+s AS (SELECT split, model, bad_sector_cnt AS score, get_fault_in_30_days AS y FROM ts),
+g AS (SELECT split, model, score, sum(y) AS pos, sum(1 - y) AS neg FROM s GROUP BY ALL
+      UNION ALL SELECT split, NULL, score, sum(y), sum(1 - y) FROM s GROUP BY split, score),
+c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY split, model ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT split, CAST(model AS INTEGER) AS model, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM c GROUP BY split, model"""
+
+
+RULE_SCORE_AUC_SQL = _rule_auc_sql()
+
+
+def _screen_sql() -> str:
+    from failscope.plans.labels import TRAINING_SET_SQL
+
+    feats = [f"{c}_diff_rate" for c in USABLE]
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, covar_samp({c}, get_fault_in_30_days) / "
+        f"NULLIF(stddev_samp({c}) * stddev_samp(get_fault_in_30_days), 0) AS corr FROM ts WHERE split = 'train'"
+        for c in feats)
+    return TRAINING_SET_SQL + f""", r AS ({parts})
+SELECT feature, corr, CAST(row_number() OVER (ORDER BY round(abs(corr), 12) DESC NULLS LAST, feature) AS INTEGER) AS abs_rank
+FROM r"""
+
+
+SCREEN_BY_CORRELATION_SQL = _screen_sql()
