@@ -6,10 +6,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from failscope.functions.arith import change_rate, clip_upper, per_start_ratio, safe_ratio
-from failscope.operators.windows import filled_lag, filled_value
+from failscope.operators.windows import RUNNING, q, window_sql
 from failscope.spec import DISK, PanelSpec
 
 USAGE_COLUMNS = ["remap_cnt", "bad_sector_cnt", "io_total", "io_avg", "io_avg_start", "time_per_start"]
@@ -32,31 +30,46 @@ def change_features(
     0 or null, capped at 1 unless ``clip`` is off. One window stage computes
     every metric.
     """
+    key = [q(c) for c in (*spec.key, spec.time, *carry)]
+    if lookback_days is None:
+        # The last value before this reading is the previous reading's filled
+        # value: a running frame plus a lag, both linear per entity.
+        run, w = window_sql(spec, RUNNING), window_sql(spec)
+        filled = panel.selectExpr(*key, *[f"last({q(c)}, true) OVER ({run}) AS {q(c)}" for c in metrics])
+        shifted = filled.selectExpr(*key, *[x for c in metrics for x in (
+            q(c), f"lag({q(c)}) OVER ({w}) AS {q(c + '_shift')}")])
+    else:
+        cur = window_sql(spec, f"RANGE BETWEEN {lookback_days} PRECEDING AND CURRENT ROW", by_day=True)
+        prev = window_sql(spec, f"RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING", by_day=True)
+        shifted = panel.selectExpr(*key, *[x for c in metrics for x in (
+            f"last({q(c)}, true) OVER ({cur}) AS {q(c)}", f"last({q(c)}, true) OVER ({prev}) AS {q(c + '_shift')}")])
     cols = []
     for c in metrics:
-        v = filled_value(c, spec, lookback_days)
-        s = filled_lag(c, spec, lookback_days)
-        d = v - s
-        r = change_rate(d, s)
-        cols += [v.alias(c), s.alias(f"{c}_shift"), d.alias(f"{c}_diff"),
-                 (clip_upper(r) if clip else r).alias(f"{c}_diff_rate")]
-    return panel.select(*spec.key, spec.time, *carry, *cols)
+        v, sh = q(c), q(c + "_shift")
+        rate = f"abs(try_divide({v} - {sh}, {sh}))"
+        if clip:
+            rate = f"CASE WHEN {rate} > 1 THEN 1.0D ELSE {rate} END"
+        cols += [v, sh, f"{v} - {sh} AS {q(c + '_diff')}", f"{rate} AS {q(c + '_diff_rate')}"]
+    return shifted.selectExpr(*key, *cols)
 
 
 def usage_ratios(df: DataFrame) -> DataFrame:
     """Sector counts, I/O volume and per-day / per-start usage from filled
     attributes. ``smart_9raw`` becomes days (its shift and diff stay in hours);
     a disk with zero starts gets -1, or null when the numerator is 0 too."""
-    days = F.col("smart_9raw") / 24
-    io_total = F.col("smart_241raw") + F.col("smart_242raw")
+    days = "(`smart_9raw` / 24)"
+    io = "(`smart_241raw` + `smart_242raw`)"
+
+    def per_start(num: str) -> str:
+        return f"try_divide({num}, CASE WHEN `smart_12raw` = 0 THEN -{num} ELSE `smart_12raw` END)"
+
     ratios = {
-        "smart_9raw": days,
-        "remap_cnt": F.col("smart_5raw") - F.col("smart_197raw"),
-        "bad_sector_cnt": F.col("smart_197raw") + F.col("smart_198raw"),
-        "io_total": io_total,
-        "io_avg": safe_ratio(io_total, days),
-        "io_avg_start": per_start_ratio(io_total, "smart_12raw"),
-        "time_per_start": per_start_ratio(days, "smart_12raw"),
+        "remap_cnt": "`smart_5raw` - `smart_197raw`",
+        "bad_sector_cnt": "`smart_197raw` + `smart_198raw`",
+        "io_total": io,
+        "io_avg": f"try_divide({io}, {days})",
+        "io_avg_start": per_start(io),
+        "time_per_start": per_start(days),
     }
-    base = [F.col(c) if c != "smart_9raw" else ratios["smart_9raw"].alias(c) for c in df.columns]
-    return df.select(*base, *[ratios[c].alias(c) for c in USAGE_COLUMNS])
+    base = [q(c) if c != "smart_9raw" else f"{days} AS `smart_9raw`" for c in df.columns]
+    return df.selectExpr(*base, *[f"{ratios[c]} AS {q(c)}" for c in USAGE_COLUMNS])

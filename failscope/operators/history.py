@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failscope.operators.windows import day_window
+from failscope.operators.windows import day_window, q, window_sql
 from failscope.presets import ABSOLUTE_DEVIATIONS, MONTH_WINDOW, TRAILING_WINDOWS
 from failscope.spec import DISK, PanelSpec
 
@@ -60,6 +60,25 @@ def deviation_columns(metrics: Sequence[str], absolute: bool = False,
     return out
 
 
+_SQL_AGG = {"mean": "avg", "max": "max", "std": "stddev_samp"}
+
+
+def trailing_sql(metric_aggs: Sequence[tuple[str, Sequence[str]]], spec: PanelSpec = DISK,
+                 windows: Sequence[int] = TRAILING_WINDOWS, month: int = MONTH_WINDOW) -> list[str]:
+    """``trailing_columns`` as SQL expression text (same names and order)."""
+    def one(c: str, a: str, n: int, name: str) -> str:
+        w = window_sql(spec, f"RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING", by_day=True)
+        return f"{_SQL_AGG[a]}({q(c)}) OVER ({w}) AS {q(name)}"
+
+    out = []
+    for c, aggs in metric_aggs:
+        out += [one(c, a, month, f"{c}_{a}") for a in aggs]
+        out.append(one(c, "mean", 1, f"{c}_1_days"))
+        for n in windows:
+            out += [one(c, a, n, f"{c}_{a}_{n}_days") for a in aggs]
+    return out
+
+
 def history_features(
     panel: DataFrame,
     metric_aggs: Sequence[tuple[str, Sequence[str]]],
@@ -73,5 +92,6 @@ def history_features(
     ``panel`` must hold one reading per entity and day and must reach back the
     month before the first output day; filter output days afterwards.
     """
-    stats = panel.select(*spec.key, spec.time, *base, *trailing_columns(metric_aggs, spec))
+    key = [q(c) for c in (*spec.key, spec.time, *base)]
+    stats = panel.selectExpr(*key, *trailing_sql(metric_aggs, spec))
     return stats.select("*", *deviation_columns(deviations, absolute))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failscope.operators.joins import broadcast_if_small
@@ -47,15 +47,18 @@ def label_horizon(
 
 
 def observation_gap_sample(labelled: DataFrame, gap_rows: int = 30, spec: PanelSpec = DISK,
-                           label: str = LABEL) -> DataFrame:
+                           label: str = LABEL, where: Column | None = None) -> DataFrame:
     """Drop each failing entity's ``gap_rows`` latest negative rows.
 
     Positives and rows of entities that never fail stay. Among an entity's
     negatives with a fault (tag other than -1), the latest by day, then
     ``fault_time`` and ``tag`` descending, are dropped however far they lie
-    from the fault; older ones stay.
+    from the fault; older ones stay. Rows outside ``where`` (when given) are
+    neither ranked nor dropped.
     """
     cand = (F.col(label) == 0) & (F.col("tag") != -1)
+    if where is not None:
+        cand = cand & where
     w = Window.partitionBy(*spec.key, cand).orderBy(
         F.col(spec.time).desc(), F.col("fault_time").desc(), F.col("tag").desc()
     )
@@ -74,13 +77,14 @@ def observation_gap_calendar_sample(labelled: DataFrame, gap_days: int = 60, spe
     return labelled.where(~near)
 
 
-def filter_fault_types(df: DataFrame, learnable: Mapping[int, Sequence[int]] = LEARNABLE_TAGS) -> DataFrame:
+def filter_fault_types(df: DataFrame, learnable: Mapping[int, Sequence[int]] = LEARNABLE_TAGS,
+                       where: Column | None = None) -> DataFrame:
     """Keep rows whose fault type is learnable for their drive model; rows of
-    models without a rule go."""
+    models without a rule go. Rows outside ``where`` (when given) stay."""
     cond = F.lit(False)
     for model, tags in learnable.items():
         cond = cond | ((F.col("model") == model) & F.col("tag").isin(list(tags)))
-    return df.where(cond)
+    return df.where(cond if where is None else (~where | cond))
 
 
 def fill_missing(df: DataFrame, columns: Sequence[str], value: float = -1) -> DataFrame:

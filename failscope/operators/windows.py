@@ -25,6 +25,22 @@ def day_window(spec: PanelSpec = DISK) -> WindowSpec:
     return Window.partitionBy(*spec.key).orderBy(F.unix_date(F.col(spec.time)))
 
 
+def q(name: str) -> str:
+    """Quote a column name for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def window_sql(spec: PanelSpec = DISK, frame: str | None = None, by_day: bool = False) -> str:
+    """The OVER clause of an entity window, for expressions written as SQL
+    text (one parse for a whole projection instead of one call per column)."""
+    order = f"unix_date({q(spec.time)})" if by_day else q(spec.time)
+    out = f"PARTITION BY {', '.join(q(k) for k in spec.key)} ORDER BY {order}"
+    return f"{out} {frame}" if frame else out
+
+
+RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
 def filled_value(c: str, spec: PanelSpec = DISK, lookback_days: int | None = None) -> Column:
     """Last non-null value up to and including this reading; with
     ``lookback_days`` only values at most that many days old count."""

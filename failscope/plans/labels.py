@@ -159,8 +159,8 @@ def change_rate_training_set(spark: SparkSession, data_dir: str, splits=SPLITS,
     p = _split_panel(spark, data_dir, splits, USABLE)
     ch = usage_ratios(change_op(p, USABLE, spec=SPLIT_SPEC, carry=[]))
     lab = label_op(ch, common.faults(spark, data_dir), horizon_days)
-    train = filter_types(gap_op(lab.where(F.col("split") == "train"), gap_rows))
-    rows = train.unionByName(lab.where(F.col("split") != "train"))
+    train = F.col("split") == "train"
+    rows = filter_types(gap_op(lab, gap_rows, where=train), where=train)
     feats = [c for c in ch.columns if c not in ("serial_number", "model", "split", "dt")]
     rows = fill_missing(rows, feats)
     return rows.select("split", "serial_number", "model", "dt", *feats, "fault_time", "tag", LABEL)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failscope.ml.auc import binned_auc, roc_auc
+from failscope.ml.auc import auc_from_counts, binned_auc, roc_auc, score_counts
 from failscope.ml.models import load_model, save_model, score, train_boosted, train_forest
 from failscope.operators.alerts import daily_top_k, first_alert_per_entity, format_alerts, threshold_alerts
 from failscope.operators.labels import LABEL, fill_missing
@@ -18,7 +18,7 @@ from failscope.plans.features import (
 from failscope.plans.labels import SPLITS, change_rate_training_set, training_feature_names
 from failscope.plans.sqlparts import FAULTS_SQL, clean_panel_sql, with_ctes
 from failscope.presets import CALENDAR, GAP_ROWS, LEARNABLE_TAGS, LOOKBACK_DAYS, TOP_K, USABLE
-from failscope.session import run_folder
+from failscope.session import checkpointed, run_folder
 from failscope.sources.files import read_alert_file, write_alert_file
 
 K = ["serial_number", "model"]
@@ -77,22 +77,33 @@ def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("split", "model", F.col("bad_sector_cnt").alias("score"), F.col(LABEL).alias("label"))
 
 
-def _auc_by_split(scored: DataFrame, fn) -> DataFrame:
-    per_model = fn(scored, by=["split", "model"])
-    overall = fn(scored, by=["split"]).withColumn("model", F.lit(None).cast("int"))
-    return per_model.unionByName(overall).select("split", "model", "n_pos", "n_neg", "auc")
-
-
 def rule_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the bad-sector count (a fixed rule score) against the
-    30-day label per split and model, and per split over all models."""
-    return _auc_by_split(_rule_scored(spark, data_dir), lambda df, by: roc_auc(df, by=by))
+    30-day label per split and model, and per split over all models.
+
+    Rows are counted once per split, model and distinct score (combined
+    map-side); the fleet-wide counts are sums of the per-model ones, so the
+    training table is computed once.
+    """
+    counts = checkpointed(score_counts(_rule_scored(spark, data_dir), "score", "label", ["split", "model"]))
+    fleet = counts.groupBy("split", "score").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    both = counts.withColumn("_grp", F.col("model")).unionByName(
+        fleet.withColumn("model", F.lit(None).cast("int")).withColumn("_grp", F.lit(FLEET)))
+    auc = auc_from_counts(both.drop("model"), "score", ["split", "_grp"])
+    return auc.select("split", F.when(F.col("_grp") != FLEET, F.col("_grp")).alias("model"), "n_pos", "n_neg", "auc")
+
+
+# Group key standing for "all models" inside the AUC computation.
+FLEET = -(2 ** 31)
 
 
 def approx_binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-score AUC from a quantile histogram of scores, with exact
-    class counts."""
-    return _auc_by_split(_rule_scored(spark, data_dir), lambda df, by: binned_auc(df, by=by))
+    class counts: per split and model, and per split over all models."""
+    scored = checkpointed(_rule_scored(spark, data_dir))
+    per_model = binned_auc(scored, by=["split", "model"])
+    fleet = binned_auc(scored, by=["split"]).withColumn("model", F.lit(None).cast("int"))
+    return per_model.unionByName(fleet).select("split", "model", "n_pos", "n_neg", "auc")
 
 
 # ---------------------------------------------------------------- forest

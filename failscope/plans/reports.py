@@ -294,12 +294,17 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings where a cumulative counter went below its last earlier value
     (glitches, resets, or several disks sharing one serial)."""
     p = common.panel(spark, data_dir, attributes=COUNTERS)
-    w = row_window().rowsBetween(Window.unboundedPreceding, -1)
+    run = row_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = []
+    for c in COUNTERS:
+        last += [F.last(c, ignorenulls=True).over(run).alias(f"{c}__v"),
+                 F.last(F.when(F.col(c).isNotNull(), F.col("dt")), ignorenulls=True).over(run).alias(f"{c}__d")]
+    # The last value before a reading is the previous reading's running last.
+    w = row_window()
     prev = []
     for c in COUNTERS:
-        prev += [F.last(c, ignorenulls=True).over(w).alias(f"{c}__pv"),
-                 F.last(F.when(F.col(c).isNotNull(), F.col("dt")), ignorenulls=True).over(w).alias(f"{c}__pd")]
-    x = p.select(*K, "dt", *COUNTERS, *prev)
+        prev += [F.lag(f"{c}__v").over(w).alias(f"{c}__pv"), F.lag(f"{c}__d").over(w).alias(f"{c}__pd")]
+    x = p.select(*K, "dt", *COUNTERS, *last).select(*K, "dt", *COUNTERS, *prev)
     items = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value"),
                                F.col(f"{c}__pv").alias("previous_value"), F.col(f"{c}__pd").alias("previous_dt"))
                       for c in COUNTERS])

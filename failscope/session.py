@@ -56,3 +56,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage,
+    for results that several later steps read (never kept only on executors,
+    so losing an executor does not lose them)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from failscope.functions.arith import nan_to_null
 from failscope.functions.dates import day_number_between, day_text_between, parse_day
 from failscope.presets import ATTRIBUTES
 from failscope.spec import DISK, PanelSpec
@@ -113,7 +112,8 @@ def _attrs(df: DataFrame, attributes: Sequence[str]) -> list:
     """Attribute columns with NaN read as missing; absent ones are null."""
     present = set(df.columns)
     return [
-        (nan_to_null(c) if c in present else F.lit(None).cast("double")).alias(c)
+        F.expr(f"CASE WHEN isnan(`{c}`) THEN NULL ELSE `{c}` END AS `{c}`") if c in present
+        else F.expr(f"CAST(NULL AS DOUBLE) AS `{c}`")
         for c in attributes
     ]
 
@@ -163,9 +163,10 @@ def collapse_daily(
     ident = [*spec.key, spec.time]
     keep = list(keep) if keep is not None else [c for c in rows.columns if c not in ident]
     rest = [c for c in keep if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_best")
-    return rows.groupBy(*ident).agg(best).select(
-        *ident, *[F.col(f"_best.{c}").alias(c) for c in keep]
+    fields = ", ".join(f"`{c}`" for c in [*order, *rest])
+    best = F.expr(f"max(struct({fields})) AS _best")
+    return rows.groupBy(*ident).agg(best).selectExpr(
+        *[f"`{c}`" for c in ident], *[f"_best.`{c}` AS `{c}`" for c in keep]
     )
 
 
