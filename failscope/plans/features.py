@@ -25,6 +25,7 @@ from failscope.presets import (
     TRAILING_WINDOWS, USABLE,
 )
 from failscope.session import run_folder
+from failscope.sources.files import write_by_day
 
 K = ["serial_number", "model"]
 USAGE_INPUTS = ["smart_5raw", "smart_9raw", "smart_12raw", "smart_197raw", "smart_198raw",
@@ -121,7 +122,7 @@ def history_feature_table(spark: SparkSession, data_dir: str, start: _dt.date =
     feats = history_rows(spark, data_dir, start, end)
     labelled = label_horizon(feats, common.faults(spark, data_dir), horizon_days)
     out = run_folder(spark, "history_feature_table")
-    labelled.write.mode("overwrite").partitionBy("dt").parquet(out)
+    write_by_day(labelled, out)
     stored = spark.read.parquet(out)
     return stored.select(*labelled.columns)
 

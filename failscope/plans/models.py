@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,6 +114,38 @@ def _fit_forest(spark: SparkSession, data_dir: str, job: str, **params):
     return model, m, features, out
 
 
+def saved_forest_path(spark: SparkSession, data_dir: str, kind: str = "forest",
+                      tables=("smart_log", "disk_faults")) -> str:
+    """Where the model of ``kind`` trained on these tables is saved. The
+    location is keyed by the input tables (paths, sizes, modification times),
+    so new data gets a new model."""
+    from failscope.session import storage_root
+    from failscope.sources.telemetry import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        st = path.getFileSystem(conf).getContentSummary(path)
+        mt = path.getFileSystem(conf).getFileStatus(path).getModificationTime()
+        parts.append(f"{path.toString()}:{st.getLength()}:{st.getFileCount()}:{mt}")
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return f"{storage_root(spark)}/failscope/models/{kind}-{key}"
+
+
+def saved_forest(spark: SparkSession, data_dir: str):
+    """The saved forest and its feature list, training and saving it first
+    when none exists for these tables."""
+    from failscope.streaming.store import exists
+
+    path = saved_forest_path(spark, data_dir)
+    if not exists(spark, f"{path}/features/_SUCCESS"):
+        model, _, features, _ = _fit_forest(spark, data_dir, "forest")
+        save_model(spark, model, features, path)
+    return (*load_model(spark, path), path)
+
+
 def _auc_row(scored: DataFrame) -> dict:
     got = {r["split"]: r["auc"] for r in roc_auc(scored, by=["split"]).collect()}
     return got
@@ -120,19 +153,23 @@ def _auc_row(scored: DataFrame) -> dict:
 
 def train_change_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final-round regression forest on the training split, report
-    train and validation AUC, and save the model with its feature list."""
+    train and validation AUC, and save the model with its feature list (the
+    saved forest that the scoring jobs load)."""
     model, m, features, out = _fit_forest(spark, data_dir, "train_change_rate_forest")
-    save_model(spark, model, features, f"{out}/forest")
+    save_model(spark, model, features, saved_forest_path(spark, data_dir))
     aucs = _auc_row(score(model, m))
     return spark.createDataFrame([(aucs.get("train"), aucs.get("valid"), len(features))],
                                  "auc_train double, auc_valid double, n_features int")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the validation rows with the trained forest in memory and with
-    the forest loaded back from storage in a new session; the two scores
-    must agree exactly."""
-    model, m, features, out = _fit_forest(spark, data_dir, "model_roundtrip")
+    """Score the validation rows with the saved forest in memory and with a
+    copy saved again and loaded back in a new session; the two scores must
+    agree exactly, and so must the feature lists."""
+    model, features, _ = saved_forest(spark, data_dir)
+    m, stored_features, out = stored_matrix(spark, data_dir, "model_roundtrip")
+    if stored_features != features:
+        raise ValueError("the saved forest was trained on another feature list")
     save_model(spark, model, features, f"{out}/forest")
     valid = m.where(F.col("split") == "valid")
     before = score(model, valid, "score_before").select(*ROW_ID, "score_before")
@@ -148,8 +185,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation AUC of the trained forest per drive model and for the fleet."""
-    model, m, _, _ = _fit_forest(spark, data_dir, "validation_auc_by_model")
+    """Validation AUC of the saved forest per drive model and for the fleet."""
+    model, features, _ = saved_forest(spark, data_dir)
+    m, stored_features, _ = stored_matrix(spark, data_dir, "validation_auc_by_model")
+    if stored_features != features:
+        raise ValueError("the saved forest was trained on another feature list")
     scored = score(model, m.where(F.col("split") == "valid"))
     per = roc_auc(scored, by=["model"])
     fleet = roc_auc(scored).withColumn("model", F.lit(None).cast("int"))
@@ -189,10 +229,8 @@ def daily_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each scoring day's reporting disks with the saved forest on
     21-day look-back features and write the 19 highest per day as the
     submission file; returns the file read back."""
-    model, _, features, out = _fit_forest(spark, data_dir, "daily_model_alerts")
-    save_model(spark, model, features, f"{out}/forest")
-    loaded, loaded_features = load_model(spark, f"{out}/forest")
-    return _top_alerts(spark, data_dir, loaded, loaded_features, out)
+    loaded, loaded_features, _ = saved_forest(spark, data_dir)
+    return _top_alerts(spark, data_dir, loaded, loaded_features, run_folder(spark, "daily_model_alerts"))
 
 
 def train_and_score_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,13 +247,20 @@ def _preliminary_rows(spark: SparkSession, data_dir: str, start: _dt.date, end:
     return feats.join(age, [*K, "dt"], "left")
 
 
-def train_preliminary_boosted(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+PRELIMINARY_TABLES = ("smart_archive", "smart_log", "smart_feed", "disk_faults")
+
+
+def train_preliminary_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preliminary round: trailing-window features plus disk age for June
-    (labelled) train a boosted classifier that scores August."""
-    return _preliminary_scores(spark, data_dir)[0]
+    (labelled) train a boosted classifier, saved with its feature list, that
+    scores August."""
+    return _preliminary_scores(spark, data_dir, retrain=True)[0]
 
 
-def _preliminary_scores(spark: SparkSession, data_dir: str):
+def _preliminary_scores(spark: SparkSession, data_dir: str, retrain: bool = False):
+    """August scores and training scores of the boosted classifier; the
+    classifier saved for these tables is reused unless ``retrain``."""
+    from failscope.streaming.store import exists
     from failscope.operators.labels import label_horizon
 
     train_rows = _preliminary_rows(spark, data_dir, CALENDAR.history_start, CALENDAR.history_end)
@@ -227,7 +272,12 @@ def _preliminary_scores(spark: SparkSession, data_dir: str):
                      F.col(LABEL).cast("double").alias("label"))
     mat.write.mode("overwrite").parquet(f"{out}/train")
     train = spark.read.parquet(f"{out}/train")
-    model = train_boosted(train)
+    saved = saved_forest_path(spark, data_dir, "boosted", PRELIMINARY_TABLES)
+    if retrain or not exists(spark, f"{saved}/features/_SUCCESS"):
+        save_model(spark, train_boosted(train), names, saved)
+    model, saved_names = load_model(spark, saved, kind="boosted")
+    if saved_names != names:
+        raise ValueError("the saved classifier was trained on another feature list")
     test = fill_missing(_preliminary_rows(spark, data_dir, _dt.date(2025, 8, 1), _dt.date(2025, 8, 31)), names)
     tm = test.select(*K, "dt", F.array(*[F.col(c).cast("double") for c in names]).alias("features"))
     scored = score(model, tm).select(*K, "dt", "score")
@@ -235,8 +285,10 @@ def _preliminary_scores(spark: SparkSession, data_dir: str):
 
 
 def preliminary_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
-    """Preliminary round end to end: scores above a threshold for model-2
-    disks, the first alert per disk, written as the submission file. The
+    """Preliminary round end to end: first-seen days, trailing-window
+    features, the boosted classifier (the one saved for these tables, trained
+    when there is none), scores above a threshold for model-2 disks, the
+    first alert per disk, written as the submission file. The
     threshold defaults to the training-score quantile that matches the
     training positive rate of model 2 (a fixed probability does not carry
     over between learners)."""
@@ -281,3 +333,11 @@ FROM r"""
 
 
 SCREEN_BY_CORRELATION_SQL = _screen_sql()
+
+
+def model_alert_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of the saved forest's daily top-19 alerts: per alert day and
+    overall, how many alerted disks have a fault in the following 30 days."""
+    from failscope.plans.alerts import alert_precision
+
+    return alert_precision(daily_model_alerts(spark, data_dir), common.faults(spark, data_dir))

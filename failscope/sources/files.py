@@ -63,6 +63,19 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ("dt",),
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", day: str = "dt",
+                 key: Sequence[str] = ("serial_number", "model")) -> None:
+    """Store a table partitioned by day. Rows are range-partitioned on day and
+    key first, so each task writes one or two day folders and a large day is
+    spread over several tasks, instead of every task writing every day."""
+    keys = [k for k in key if k in df.columns]
+    out = df.repartitionByRange(day, *keys)
+    w = out.write.mode(mode)
+    if mode == "overwrite":
+        w = w.option("partitionOverwriteMode", "static")
+    w.partitionBy(day).parquet(path)
+
+
 def write_alert_file(alerts: DataFrame, path: str, compression: str | None = None) -> None:
     """Write alerts as headerless CSV lines ``manufacturer,model,serial,day``.
 
