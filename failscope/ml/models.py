@@ -11,11 +11,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Final-round forest: squared loss on the 0/1 label, 100 trees of depth 8,
+# Change-rate forest: squared loss on the 0/1 label, 100 trees of depth 8,
 # each on 62.3% of the rows drawn without replacement and 70% of features.
 FOREST_PARAMS = dict(numTrees=100, maxDepth=8, subsamplingRate=0.623, bootstrap=False,
                      featureSubsetStrategy="0.7", seed=2019)
-# Preliminary-round boosted classifier: 115 rounds at rate 0.001, 80% row and
+# Trailing-window boosted classifier: 115 rounds at rate 0.001, 80% row and
 # feature sampling.
 BOOSTED_PARAMS = dict(maxIter=115, stepSize=0.001, maxDepth=7, subsamplingRate=0.8,
                       featureSubsetStrategy="0.8", seed=2019)

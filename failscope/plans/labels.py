@@ -148,7 +148,7 @@ def _split_panel(spark: SparkSession, data_dir: str, splits, metrics) -> DataFra
 
 def change_rate_training_set(spark: SparkSession, data_dir: str, splits=SPLITS, gap_rows: int = GAP_ROWS,
                              horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The final-round training and validation tables.
+    """The change-rate training and validation tables.
 
     Change features per split (lags restart at a split boundary, as each
     split is processed on its own), usage ratios, 30-day labels (one row per
@@ -190,7 +190,7 @@ def label_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_set_sql() -> str:
-    """Reference for ``change_rate_training_set``: ``ts`` holds its rows."""
+    """DuckDB statement of ``change_rate_training_set``: ``ts`` holds its rows."""
     w = "PARTITION BY serial_number, model, split ORDER BY dt"
     fills = []
     for c in USABLE:

@@ -152,7 +152,7 @@ def _auc_row(scored: DataFrame) -> dict:
 
 
 def train_change_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the final-round regression forest on the training split, report
+    """Fit the change-rate regression forest on the training split, report
     train and validation AUC, and save the model with its feature list (the
     saved forest that the scoring jobs load)."""
     model, m, features, out = _fit_forest(spark, data_dir, "train_change_rate_forest")
@@ -234,13 +234,13 @@ def daily_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final round end to end: training set, forest, then every scoring day
+    """Change-rate pipeline end to end: training set, forest, then every scoring day
     at once (no day loop) and the daily top 19 written as the submission."""
     model, _, features, out = _fit_forest(spark, data_dir, "train_and_score_all_days")
     return _top_alerts(spark, data_dir, model, features, out)
 
 
-# ------------------------------------------------------ preliminary round
+# ---------------------------------------------- trailing-window pipeline
 def _preliminary_rows(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
     feats = history_rows(spark, data_dir, start, end)
     age = disk_age_features(spark, data_dir).select(*K, "dt", "time_to_first")
@@ -251,7 +251,7 @@ PRELIMINARY_TABLES = ("smart_archive", "smart_log", "smart_feed", "disk_faults")
 
 
 def train_preliminary_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preliminary round: trailing-window features plus disk age for June
+    """Trailing-window pipeline: trailing-window features plus disk age for June
     (labelled) train a boosted classifier, saved with its feature list, that
     scores August."""
     return _preliminary_scores(spark, data_dir, retrain=True)[0]
@@ -285,7 +285,7 @@ def _preliminary_scores(spark: SparkSession, data_dir: str, retrain: bool = Fals
 
 
 def preliminary_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
-    """Preliminary round end to end: first-seen days, trailing-window
+    """Trailing-window pipeline end to end: first-seen days, trailing-window
     features, the boosted classifier (the one saved for these tables, trained
     when there is none), scores above a threshold for model-2 disks, the
     first alert per disk, written as the submission file. The

@@ -1,8 +1,8 @@
-"""DuckDB SQL fragments restating the cleaning rules, for reference queries.
+"""DuckDB SQL fragments restating the cleaning rules, for the SQL checks of the jobs.
 
 Each constant is a list of common table expressions over the raw tables
-(registered as views under their table names). The reference queries of the
-jobs start from them, so a job and its reference agree on what a clean
+(registered as views under their table names). The DuckDB statements of the
+jobs start from them, so a job and its statement agree on what a clean
 reading is. They are tests of the Spark jobs, not an execution path.
 """
 
@@ -38,7 +38,7 @@ def _list(attrs) -> str:
     return "".join(f", {c}" for c in attrs)
 
 
-# Day parsing as the jobs do it, for reuse in reference queries.
+# Day parsing as the jobs do it, for reuse in DuckDB statements.
 DAY_OF_LOG_SQL = _day("dt")
 
 

@@ -117,7 +117,7 @@ class FleetCalendar:
 
 CALENDAR = FleetCalendar()
 
-# Final-round scoring parameters.
+# Change-rate scoring parameters.
 HORIZON_DAYS = 30
 LOOKBACK_DAYS = 21
 TOP_K = 19

@@ -81,13 +81,13 @@ def rows_of(records, columns) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, columns=None, rel=1e-6):
-    """The Spark result and the DuckDB reference hold the same multiset of rows."""
+    """The Spark result and the DuckDB result hold the same multiset of rows."""
     columns = columns or spark_df.columns
     got = [r.asDict() for r in spark_df.select(*columns).collect()]
     ref = duck(data_dir).sql(sql).df()
     want = ref[columns].to_dict("records")
     a, b = rows_of(got, columns), rows_of(want, columns)
-    assert len(a) == len(b), f"row count {len(a)} != reference {len(b)}"
+    assert len(a) == len(b), f"row count {len(a)} != DuckDB {len(b)}"
     for x, y in zip(a, b):
         for cx, cy in zip(x, y):
             if isinstance(cx, float) and isinstance(cy, float):

@@ -7,7 +7,7 @@ from failscope.operators.alerts import daily_top_k, first_alert_per_entity, thre
 from failscope.plans import alerts
 
 
-def test_top_changed_disks_daily_matches_reference(spark, sf_dir):
+def test_top_changed_disks_daily_matches_duckdb(spark, sf_dir):
     df = alerts.top_changed_disks_daily(spark, sf_dir)
     assert_same_rows(df, alerts.TOP_CHANGED_DISKS_DAILY_SQL, sf_dir)
     per_day = df.groupBy("dt").count().agg(F.max("count")).first()[0]
