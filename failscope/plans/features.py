@@ -346,18 +346,19 @@ def history_features_late_merge(spark: SparkSession, data_dir: str, start: _dt.d
     from failscope.sources.tables import read_keyed, write_keyed
     from failscope.sources.telemetry import accepted_log_rows, collapse_daily, raw_days
 
-    cutoff = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
+    # Readings stored from the midnight after ``end`` on are late (no time zone).
+    cutoff = F.lit((end + _dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     lo = start - _dt.timedelta(days=MONTH_WINDOW)
     rows = accepted_log_rows(raw_days(common.raw_log(spark, data_dir), lo, end), HISTORY_BASE).where(
         F.col("dt").between(lo, end))
     keep = ["collected_at", *HISTORY_BASE, "manufacturer"]
-    on_time = collapse_daily(rows.where(F.col("collected_at") < F.lit(cutoff)), ["collected_at"], keep=keep)
+    on_time = collapse_daily(rows.where(F.col("collected_at") < cutoff), ["collected_at"], keep=keep)
     everything = collapse_daily(rows, ["collected_at"], keep=keep)
     faults = common.faults(spark, data_dir).cache()
     out = run_folder(spark, "history_features_late_merge")
     first = label_horizon(history_columns(on_time).where(F.col("dt").between(start, end)), faults)
     write_keyed(first, out)
-    late = rows.where(F.col("collected_at") >= F.lit(cutoff)).select(*K, "dt")
+    late = rows.where(F.col("collected_at") >= cutoff).select(*K, "dt")
     fold_late_readings(spark, out, late, everything, faults, start, end)
     return read_keyed(spark, out).drop("bucket").select(*first.columns)
 
@@ -401,3 +402,39 @@ CHANGE_FEATURES_SQL = _change_sql([clean_panel_sql(USABLE)], "panel", None)
 STREAM_CHANGE_FEATURES_SQL = _change_sql(
     [clean_panel_sql(USABLE), clean_feed_sql(USABLE), unified_sql(["log", "feed"], USABLE)], "history",
     LOOKBACK_DAYS, f"WHERE dt BETWEEN DATE '{CALENDAR.score_start}' AND DATE '{CALENDAR.score_end}'")
+
+
+def _scoring_matrix_sql() -> str:
+    w = "PARTITION BY serial_number, model ORDER BY dn"
+    cur = f"{w} RANGE BETWEEN {LOOKBACK_DAYS} PRECEDING AND CURRENT ROW"
+    prev = f"{w} RANGE BETWEEN {LOOKBACK_DAYS} PRECEDING AND 1 PRECEDING"
+    fills = []
+    for c in USABLE:
+        fills += [f"last_value({c} IGNORE NULLS) OVER ({cur}) AS {c}",
+                  f"last_value({c} IGNORE NULLS) OVER ({prev}) AS {c}_shift"]
+    cols, names = [], []
+    for c in USABLE:
+        r = f"abs(({c} - {c}_shift) / {c}_shift)"
+        value = f"{c} / 24" if c == "smart_9raw" else c
+        cols += [f"{value} AS {c}", f"{c}_shift", f"{c} - {c}_shift AS {c}_diff",
+                 f"CASE WHEN {c}_shift <> 0 THEN (CASE WHEN {r} > 1 THEN 1.0 ELSE {r} END) END AS {c}_diff_rate"]
+        names += [c, f"{c}_shift", f"{c}_diff", f"{c}_diff_rate"]
+    h, io = "(smart_9raw / 24)", "(smart_241raw + smart_242raw)"
+    cols += [
+        "smart_5raw - smart_197raw AS remap_cnt", "smart_197raw + smart_198raw AS bad_sector_cnt",
+        f"{io} AS io_total", f"CASE WHEN {h} <> 0 THEN {io} / {h} END AS io_avg",
+        f"CASE WHEN smart_12raw = 0 THEN (CASE WHEN {io} <> 0 THEN -1.0 END) ELSE {io} / smart_12raw END "
+        "AS io_avg_start",
+        f"CASE WHEN smart_12raw = 0 THEN (CASE WHEN {h} <> 0 THEN -1.0 END) ELSE {h} / smart_12raw END "
+        "AS time_per_start"]
+    names += USAGE_COLUMNS
+    lo, hi = CALENDAR.score_start, CALENDAR.score_end
+    filled = ", ".join(f"coalesce({n}, -1) AS {n}" for n in names)
+    return with_ctes(clean_panel_sql(USABLE), clean_feed_sql(USABLE), unified_sql(["log", "feed"], USABLE), f"""
+f AS (SELECT serial_number, model, dt, {", ".join(fills)} FROM
+      (SELECT *, datediff('day', DATE '1970-01-01', dt) AS dn FROM history)),
+m AS (SELECT serial_number, model, dt, {", ".join(cols)} FROM f
+      WHERE dt BETWEEN DATE '{lo}' AND DATE '{hi}')""") + f" SELECT serial_number, model, dt, {filled} FROM m"
+
+
+SCORING_FEATURE_MATRIX_SQL = _scoring_matrix_sql()
