@@ -196,18 +196,31 @@ def validation_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(fleet).select("model", "n_pos", "n_neg", "auc")
 
 
-def select_tree_count(spark: SparkSession, data_dir: str, grid=(10, 25, 50, 100)) -> DataFrame:
-    """Validation AUC of forests of several sizes on the time split (not a
-    random split), marking the size with the best AUC (fewest trees on ties)."""
-    m, _, _ = stored_matrix(spark, data_dir, "select_tree_count")
-    train, valid = m.where(F.col("split") == "train"), m.where(F.col("split") == "valid")
-    rows = []
-    for n in grid:
-        model = train_forest(train, numTrees=n)
-        rows.append((n, roc_auc(score(model, valid)).first()["auc"]))
-    best = max(rows, key=lambda r: (r[1] if r[1] is not None else -1.0, -r[0]))[0]
-    return spark.createDataFrame([(n, a, n == best) for n, a in rows],
-                                 "num_trees int, auc_valid double, chosen boolean")
+def select_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUC on the time split as trees are added to the forest:
+    the forest's mean over its first n trees, for every n, the way boosting
+    watches AUC by round. The size with the best AUC is marked (the fewest
+    trees on ties). One forest is trained (or loaded) and each validation
+    row is scored once per tree."""
+    from failscope.ml.models import as_vectors
+
+    model, features, _ = saved_forest(spark, data_dir)
+    m, stored_features, _ = stored_matrix(spark, data_dir, "select_tree_count")
+    if stored_features != features:
+        raise ValueError("the saved forest was trained on another feature list")
+    df = as_vectors(m.where(F.col("split") == "valid")).select("_vec", "label")
+    trees = model.trees
+    for i, t in enumerate(trees):
+        df = t.copy().setFeaturesCol("_vec").setPredictionCol(f"_t{i}").transform(df)
+    total, prefixes = F.lit(0.0), []
+    for i in range(len(trees)):
+        total = total + F.col(f"_t{i}")
+        prefixes.append(F.struct(F.lit(i + 1).alias("num_trees"), (total / (i + 1)).alias("score")))
+    stacked = df.select("label", F.explode(F.array(*prefixes)).alias("p")).select("label", "p.*")
+    aucs = roc_auc(stacked, by=["num_trees"])
+    best = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("num_trees").asc())
+    return aucs.select(F.col("num_trees").cast("int"), F.col("auc").alias("auc_valid"),
+                       (F.row_number().over(best) == 1).alias("chosen"))
 
 
 # ------------------------------------------------------------ daily alerts

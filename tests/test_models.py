@@ -65,3 +65,11 @@ def test_training_matrix_order_starts_with_model(spark, sf_dir):
     assert feats[0] == "model" and len(feats) == 175
     r = m.first()
     assert len(r.features) == 175 and None not in r.features and r.features[0] == float(r.model)
+
+
+def test_tree_count_watch_ends_at_the_full_forest(spark, sf_dir):
+    rows = {r.num_trees: r for r in models.select_tree_count(spark, sf_dir).collect()}
+    assert sorted(rows) == list(range(1, 101))
+    assert sum(r.chosen for r in rows.values()) == 1
+    full = models.validation_auc_by_model(spark, sf_dir).where("model IS NULL").first().auc
+    assert abs(rows[100].auc_valid - full) < 1e-9
