@@ -179,7 +179,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("stored feature list differs from the trained one")
     again = fresh.read.parquet(f"{out}/matrix").where(F.col("split") == "valid")
     after = score(loaded, again, "score_after").select(*ROW_ID, "score_after")
-    after = spark.createDataFrame(after.rdd, after.schema) if fresh is not spark else after
+    after.write.mode("overwrite").parquet(f"{out}/scores_after")
+    after = spark.read.parquet(f"{out}/scores_after")
     return before.join(after, ROW_ID).select("serial_number", "model", "dt", "fault_time", "tag",
                                              "score_before", "score_after")
 
