@@ -98,3 +98,14 @@ def test_ingest_applies_redeliveries_once(spark, sf_dir, feed_parts):
     from failscope.sources.telemetry import clean_feed
 
     _same(got, clean_feed(common.raw_feed(spark, sf_dir)))
+
+
+def test_late_rows_same_when_deliveries_come_out_of_order(spark, sf_dir, feed_parts):
+    base, files = feed_parts
+    out = run_folder(spark, "t_late_order")
+    half = len(files) // 2
+    _deliver(spark, files[half:], f"{out}/in", tag="b")
+    streams.run_stream_late_rows(spark, f"{out}/in", f"{out}/l", f"{out}/p", max_files_per_trigger=1)
+    _deliver(spark, files[:half], f"{out}/in", tag="c")
+    late = streams.run_stream_late_rows(spark, f"{out}/in", f"{out}/l", f"{out}/p", max_files_per_trigger=1)
+    _same(late, streams.stream_late_rows(spark, sf_dir))
