@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,8 +42,7 @@ def storage_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="failscope-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="failscope-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -52,10 +50,9 @@ def storage_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the storage root."""
-    path = f"{storage_root(spark)}/failscope/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{storage_root(spark)}/failscope/{job}/{uuid.uuid4().hex}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return folder.toString()
 
 
 def checkpointed(df):
