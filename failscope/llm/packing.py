@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from failscope.llm.arrow import pieces, ragged, stored
-from failscope.llm.word_bpe import merger
+from failscope.llm.word_bpe import PIECE_BYTES, merger
 
 RANK_BITS = 44
 
@@ -119,7 +119,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int,
                            T.StructField("length", long), T.StructField("ids_crc32", long), *[T.StructField("ids", ints)] * keep_ids])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, PIECE_BYTES):
             ids, counts = merger(vocabulary).encode(batch[text])
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<i4")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,8 +22,12 @@ from pyspark.sql import types as T
 from failscope.llm.arrow import pieces
 from failscope.llm.byte_bpe import byte_characters
 
+#: Larger pieces repeat more words, and each is merged once in a piece.
+PIECE_BYTES = 6_000_000
 #: White space to the vocabulary's pattern; Python counts U+001C to U+001F too.
 _ODD_SPACE = r"[\x1c-\x1f\x00]"
+#: Marks that end a word and stand together in one pre-token; not the apostrophe.
+_MARKS = string.punctuation.replace("'", "")
 _CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
 
 
@@ -33,7 +38,7 @@ class Ranks:
         self.none, self.tables = len(keys), []
         factor = np.uint64(0x9E3779B97F4A7C15)
         while len(keys):
-            bits = max(8, int(len(keys)).bit_length() + 3)
+            bits = max(8, int(len(keys)).bit_length() + 1)  # small enough for a core's cache
             shift = np.uint64(64 - bits)
             slot = (keys * factor) >> shift
             _, first = np.unique(slot, return_index=True)
@@ -72,9 +77,9 @@ class PairMerger:
         self.split = regex.compile(split["pattern"]["Regex"])
         vocab, end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         self.size = np.uint64(max(vocab.values()) + 1)
-        self.symbol = np.array([[vocab[c + tail] for c in byte_characters()] for tail in ("", end)], np.uint64)
+        self.symbol = np.array([[vocab[c + tail] for c in byte_characters()] for tail in ("", end)], np.uint32).ravel()
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.made = np.array([vocab[a + b] for a, b in pairs], np.uint64)
+        self.made = np.array([vocab[a + b] for a, b in pairs], np.uint32)
         keys = np.array([vocab[a] * int(self.size) + vocab[b] for a, b in pairs], np.uint64)
         self.ranks = Ranks(keys, np.arange(len(keys), dtype=np.int32))
 
@@ -82,13 +87,13 @@ class PairMerger:
         """Tokens of all words, one after the other, and how many each word has."""
         length = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), np.uint8)
-        last = np.zeros(len(raw), np.int8)
-        last[np.cumsum(length) - 1] = 1
-        symbols, owner = self.symbol[last, raw], np.repeat(np.arange(len(words), dtype=np.int32), length)
+        last = np.zeros(len(raw), bool)
+        last[np.cumsum(length) - 1] = True
+        symbols, owner = self.symbol[raw + np.uint16(256) * last], np.repeat(np.arange(len(words), dtype=np.int32), length)
         none = self.ranks.none
         rank = np.full(len(raw), none, np.int32)
-        inner = np.flatnonzero(last[:-1] == 0)
-        rank[inner] = self.ranks(symbols[inner] * self.size + symbols[inner + 1])
+        inner = np.flatnonzero(~last[:-1])
+        rank[inner] = self.ranks(symbols[inner].astype(np.uint64) * self.size + symbols[inner + 1])
         finished = []
         while len(symbols):
             begin = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
@@ -111,15 +116,18 @@ class PairMerger:
             rank[changed] = none
             changed = changed[changed + 1 < len(symbols)]
             changed = changed[owner[changed] == owner[changed + 1]]
-            rank[changed] = self.ranks(symbols[changed] * self.size + symbols[changed + 1])
+            rank[changed] = self.ranks(symbols[changed].astype(np.uint64) * self.size + symbols[changed + 1])
         owner, symbols = (np.concatenate([f[k] for f in finished]) for k in (0, 1))
         return symbols[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(words))
 
     def _parts(self, chunk: str) -> list[bytes]:
         """Pre-tokens of one chunk. Lower case goes character by character: a final sigma is no special case."""
-        low = unicodedata.normalize("NFC", chunk)
+        low = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)
         low = "".join([c.lower() for c in low]) if "\u03a3" in low else low.lower()
-        return [low.encode()] if low.isalpha() else [w.encode() for w in self.split.findall(low)]
+        word = low.rstrip(_MARKS)
+        if word.isalpha():  # most chunks: one word, perhaps with marks behind it
+            return [word.encode(), low[len(word):].encode()] if len(word) < len(low) else [word.encode()]
+        return [w.encode() for w in self.split.findall(low)]
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, dict[str, int]]:
         """Chunks between white space, how many each text has, and those that stand for special tokens."""
@@ -139,20 +147,26 @@ class PairMerger:
         chunks, per_text, mark = self._chunks(texts.fill_null("").cast(pa.string()))
         coded = chunks.dictionary_encode()
         distinct, place = coded.dictionary, coded.indices.to_numpy()
-        words, ends = [], []
+        number: dict[bytes, int] = {}
+        words, ends = [], [0]
         for chunk in distinct.to_pylist():
             if chunk not in mark:
-                words += self._parts(chunk)
+                words += [number.setdefault(w, len(number)) for w in self._parts(chunk)]
             ends.append(len(words))
-        tokens, counts = self.merged(words) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        ends = np.r_[0, np.cumsum(counts)][np.array([0, *ends])]
+        tokens, ends = self._joined(*self.merged(list(number)), np.array(words), np.array(ends)) if words else (np.zeros(0, np.int32), np.zeros(len(ends), np.int64))
         for k, chunk in enumerate(distinct.to_pylist() if mark else []):
             if chunk in mark:
                 tokens, ends = np.insert(tokens, ends[k], mark[chunk]), np.where(np.arange(len(ends)) > k, ends + 1, ends)
-        length = np.diff(ends)[place]
+        tokens, ends = self._joined(tokens, np.diff(ends), place, np.r_[0, np.cumsum(per_text)])
+        return tokens, np.diff(ends)
+
+    @staticmethod
+    def _joined(tokens: np.ndarray, counts: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the given rows one after the other, and the place of each of ``ends`` among them."""
+        length = counts[rows]
         total = np.r_[0, np.cumsum(length)]
-        from_ = np.repeat(ends[:-1][place] - total[:-1], length) + np.arange(total[-1])
-        return tokens[from_], np.diff(total[np.r_[0, np.cumsum(per_text)]])
+        begin = (np.cumsum(counts) - counts)[rows]
+        return tokens[np.repeat((begin - total[:-1]).astype(np.int32), length) + np.arange(total[-1], dtype=np.int32)], total[ends]
 
 
 @lru_cache(2)
@@ -170,7 +184,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048, key: str =
                            T.StructField("over_limit", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, PIECE_BYTES):
             _, n = merger(vocabulary).encode(batch[text])
             size = pc.fill_null(pc.binary_length(batch[text]), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch[key], size, pa.array(n, pa.int64()), pa.array(n > limit)], schema.fieldNames())
