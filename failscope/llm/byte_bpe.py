@@ -85,8 +85,9 @@ class ByteBpe:
         """Character span of each token; a character split between tokens lies in the span of each."""
         raw = np.frombuffer(self.decode(ids), np.uint8)
         before = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-        ends = np.cumsum([len(self.bytes_of[i]) for i in ids], dtype=np.int64)
-        starts = ends - [len(self.bytes_of[i]) for i in ids]
+        length = np.array([len(self.bytes_of[i]) for i in ids], np.int64)
+        ends = np.cumsum(length)
+        starts = ends - length
         inside = np.append((raw & 0xC0) == 0x80, False)
         return (before[starts] - inside[starts]).tolist(), before[ends].tolist()
 

@@ -39,7 +39,8 @@ def trigram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", most_texts: int = 20_000) -> Profiles:
     """Count trigrams of about ``most_texts`` texts whose language is known.
 
-    The fifth of the documents with ``crc32(key) % 5 = 0`` is left out, for measuring.
+    The fifth of the documents with ``crc32(key) % 5 = 0`` is left out, for
+    measuring. Without any known text the only language is ``und``.
     """
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull() & (F.crc32(F.col(key).cast("string").cast("binary")) % 5 != 0))
     share = min(1.0, most_texts / max(1, known.count()))
@@ -60,8 +61,8 @@ def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
 
     schema = "language string, counts binary"
     rows = sorted(drawn.mapInArrow(count, schema).groupBy("language").applyInArrow(add, schema).collect())
-    counts = np.array([np.frombuffer(r.counts, np.int64) for r in rows]).reshape(len(rows), -1) + 0.5
-    return Profiles([r.language for r in rows], np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32).copy())
+    counts = np.array([np.frombuffer(r.counts, np.int64) for r in rows] or [np.zeros(1 << SLOT_BITS)]) + 0.5
+    return Profiles([r.language for r in rows] or ["und"], np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32).copy())
 
 
 def visible_text(page: str) -> str:
