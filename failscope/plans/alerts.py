@@ -148,8 +148,8 @@ def _stored_days(spark: SparkSession, path: str) -> set:
 def run_daily_alerts(spark: SparkSession, data_dir: str, path: str, start: _dt.date = CALENDAR.score_start,
                      end: _dt.date = CALENDAR.score_end) -> list:
     """Compute and append the alerts of every feed day in ``[start, end]``
-    that has none stored at ``path`` (one partition per day); days already
-    stored are left untouched. Returns the days written."""
+    that is not finished at ``path`` (one partition per day); finished days
+    are left untouched, also those without alerts. Returns the days written."""
     from failscope.functions.dates import parse_day
     from failscope.sources.telemetry import raw_days
 
@@ -157,6 +157,7 @@ def run_daily_alerts(spark: SparkSession, data_dir: str, path: str, start: _dt.d
     feed = raw_days(common.raw_feed(spark, data_dir), start, end)
     days = {r[0] for r in feed.select(parse_day("dt").alias("d")).where(F.col("d").between(start, end))
             .distinct().collect()}
+    done |= _stored_days(spark, f"{path}/_finished")
     todo = sorted(days - done)
     if not todo:
         return []
@@ -164,7 +165,10 @@ def run_daily_alerts(spark: SparkSession, data_dir: str, path: str, start: _dt.d
                           start=todo[0] - _dt.timedelta(days=LOOKBACK_DAYS), end=todo[-1],
                           attributes=[SCORE_METRIC])
     top = top_changed_disks(hist, todo[0], todo[-1]).where(F.col("dt").isin(todo))
-    top.write.mode("append").partitionBy("dt").parquet(path)
+    # A day may have no alerts, so finished days are recorded apart from them.
+    # Overwriting by day makes it safe to stop between the two writes.
+    top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+    spark.createDataFrame([(d,) for d in todo], "dt date").coalesce(1).write.mode("append").parquet(f"{path}/_finished")
     return todo
 
 

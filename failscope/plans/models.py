@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failscope.ml.auc import auc_from_counts, binned_auc, roc_auc, score_counts
+from failscope.ml.auc import auc_from_counts, binned_auc_from_counts, merged_counts, roc_auc, score_counts
 from failscope.ml.models import load_model, save_model, score, train_boosted, train_forest
 from failscope.operators.alerts import daily_top_k, first_alert_per_entity, format_alerts, threshold_alerts
 from failscope.operators.labels import LABEL, fill_missing
@@ -101,9 +101,10 @@ FLEET = -(2 ** 31)
 def approx_binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-score AUC from a quantile histogram of scores, with exact
     class counts: per split and model, and per split over all models."""
-    scored = checkpointed(_rule_scored(spark, data_dir))
-    per_model = binned_auc(scored, by=["split", "model"])
-    fleet = binned_auc(scored, by=["split"]).withColumn("model", F.lit(None).cast("int"))
+    counts = checkpointed(score_counts(_rule_scored(spark, data_dir), "score", "label", ["split", "model"]))
+    per_model = binned_auc_from_counts(counts, "score", ["split", "model"])
+    fleet = binned_auc_from_counts(merged_counts(counts, "score", ["split"]), "score", ["split"])
+    fleet = fleet.withColumn("model", F.lit(None).cast("int"))
     return per_model.unionByName(fleet).select("split", "model", "n_pos", "n_neg", "auc")
 
 
@@ -147,8 +148,8 @@ def saved_forest(spark: SparkSession, data_dir: str):
 
 
 def _auc_row(scored: DataFrame) -> dict:
-    got = {r["split"]: r["auc"] for r in roc_auc(scored, by=["split"]).collect()}
-    return got
+    counts = checkpointed(score_counts(scored, "score", "label", ["split"]))
+    return {r["split"]: r["auc"] for r in auc_from_counts(counts, "score", ["split"]).collect()}
 
 
 def train_change_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,25 +165,22 @@ def train_change_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the validation rows with the saved forest in memory and with a
-    copy saved again and loaded back in a new session; the two scores must
-    agree exactly, and so must the feature lists."""
+    copy saved again and loaded back in a new session. The new session reads
+    the rows with their first scores and adds its own, so every row comes back
+    once; the two scores must agree exactly, and so must the feature lists."""
     model, features, _ = saved_forest(spark, data_dir)
     m, stored_features, out = stored_matrix(spark, data_dir, "model_roundtrip")
     if stored_features != features:
         raise ValueError("the saved forest was trained on another feature list")
     save_model(spark, model, features, f"{out}/forest")
-    valid = m.where(F.col("split") == "valid")
-    before = score(model, valid, "score_before").select(*ROW_ID, "score_before")
+    score(model, m.where(F.col("split") == "valid"), "score_before").write.parquet(f"{out}/scored")
     fresh = spark.newSession()
     loaded, loaded_features = load_model(fresh, f"{out}/forest")
     if loaded_features != features:
         raise ValueError("stored feature list differs from the trained one")
-    again = fresh.read.parquet(f"{out}/matrix").where(F.col("split") == "valid")
-    after = score(loaded, again, "score_after").select(*ROW_ID, "score_after")
-    after.write.mode("overwrite").parquet(f"{out}/scores_after")
-    after = spark.read.parquet(f"{out}/scores_after")
-    return before.join(after, ROW_ID).select("serial_number", "model", "dt", "fault_time", "tag",
-                                             "score_before", "score_after")
+    score(loaded, fresh.read.parquet(f"{out}/scored"), "score_after").write.parquet(f"{out}/scored_again")
+    return spark.read.parquet(f"{out}/scored_again").select("serial_number", "model", "dt", "fault_time", "tag",
+                                                            "score_before", "score_after")
 
 
 def validation_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +190,10 @@ def validation_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if stored_features != features:
         raise ValueError("the saved forest was trained on another feature list")
     scored = score(model, m.where(F.col("split") == "valid"))
-    per = roc_auc(scored, by=["model"])
-    fleet = roc_auc(scored).withColumn("model", F.lit(None).cast("int"))
+    # Rows are scored once; both figures come from the counts per score.
+    counts = checkpointed(score_counts(scored, "score", "label", ["model"]))
+    per = auc_from_counts(counts, "score", ["model"])
+    fleet = auc_from_counts(merged_counts(counts, "score", []), "score", []).withColumn("model", F.lit(None).cast("int"))
     return per.unionByName(fleet).select("model", "n_pos", "n_neg", "auc")
 
 

@@ -14,7 +14,8 @@ from failscope.plans import common
 from failscope.plans.sqlparts import (
     CLEAN_ARCHIVE_SQL, DAY_OF_LOG_SQL, FAULTS_SQL, clean_feed_sql, clean_panel_sql, unified_sql, with_ctes,
 )
-from failscope.presets import ATTRIBUTES, CALENDAR, COUNTERS
+from failscope.presets import ATTRIBUTES, CALENDAR, COUNTERS, PLACEHOLDER_SERIAL
+from failscope.session import checkpointed
 from failscope.sources.telemetry import ARCHIVE_ATTRIBUTES, accepted_log_rows, archive_rows
 from failscope.functions.dates import parse_day
 
@@ -326,15 +327,23 @@ FROM panel WINDOW w AS (PARTITION BY serial_number, model ORDER BY dt ROWS BETWE
 COUNTER_REGRESSIONS_SQL = _regressions_sql()
 
 
+SALTS = 64
+
+
 def archive_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute on which a distinct archive row disagrees with the log
     panel for the same disk and day (null equals null, NaN counts as null)."""
     attrs = ARCHIVE_ATTRIBUTES
     a = archive_rows(common.raw_archive(spark, data_dir), attrs).select(*K, "dt", *attrs).distinct()
+    # Many devices share the placeholder serial, so its days are spread over
+    # several tasks; the one log row of such a day is repeated for each.
+    shared = F.col("serial_number") == PLACEHOLDER_SERIAL
+    a = checkpointed(a.withColumn("_salt", F.when(shared, F.pmod(F.xxhash64(*attrs), F.lit(SALTS))).otherwise(0).cast("int")))
     lo, hi = a.agg(F.min("dt"), F.max("dt")).first()
     p = common.panel(spark, data_dir, start=lo, end=hi, attributes=attrs)
     lg = p.select(*K, "dt", *[F.col(c).alias(f"{c}__log") for c in attrs])
-    j = a.join(lg, [*K, "dt"])
+    salts = F.sequence(F.lit(0), F.when(shared, SALTS - 1).otherwise(0))
+    j = a.join(lg.withColumn("_salt", F.explode(salts)), [*K, "dt", "_salt"])
     items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("archive_value"),
                                F.col(f"{c}__log").alias("log_value")) for c in attrs])
     e = j.select(*K, "dt", F.explode(items).alias("e")).select(*K, "dt", "e.*")

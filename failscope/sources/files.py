@@ -63,13 +63,17 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ("dt",),
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+DAY_PARTS = 8
+
+
 def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", day: str = "dt",
                  key: Sequence[str] = ("serial_number", "model")) -> None:
-    """Store a table partitioned by day. Rows are range-partitioned on day and
-    key first, so each task writes one or two day folders and a large day is
-    spread over several tasks, instead of every task writing every day."""
+    """Store a table partitioned by day. Rows are dealt out by day and a few
+    parts of the key first, so each task writes few day folders and a large
+    day is spread over several tasks, instead of every task writing every day.
+    Dealing by hash needs no sample, which would compute the rows twice."""
     keys = [k for k in key if k in df.columns]
-    out = df.repartitionByRange(day, *keys)
+    out = df.repartition(day, F.pmod(F.xxhash64(*keys), F.lit(DAY_PARTS))) if keys else df.repartition(day)
     w = out.write.mode(mode)
     if mode == "overwrite":
         w = w.option("partitionOverwriteMode", "static")

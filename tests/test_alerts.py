@@ -28,3 +28,21 @@ def test_threshold_is_strict_and_first_alert_wins(spark):
     df = spark.createDataFrame(rows, "serial_number string, model int, dt date, score double")
     got = first_alert_per_entity(threshold_alerts(df, 0.0, segment={"model": 2})).collect()
     assert [(r.serial_number, r.dt, r.score) for r in got] == [("s", dt.date(2025, 9, 1), 0.2)]
+
+
+def test_a_day_without_alerts_counts_as_finished(spark, small_dir, tmp_path):
+    from failscope.plans.alerts import run_daily_alerts
+    from failscope.sources.telemetry import table_path
+
+    # Made for the test: the feed's last day holds only a disk without any history, so it has no score.
+    folder = str(tmp_path)
+    for name in ("smart_log", "smart_feed"):
+        rows = spark.read.parquet(table_path(small_dir, name))
+        if name == "smart_feed":
+            new = rows.where("dt = '20250905'").limit(1).withColumn("serial_number", F.lit("SNEW")).withColumn("dt", F.lit("20250930"))
+            rows = rows.where("dt < '20250906'").unionByName(new)
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    days = run_daily_alerts(spark, folder, f"{folder}/alerts")
+    assert dt.date(2025, 9, 30) in days
+    assert spark.read.parquet(f"{folder}/alerts").where("dt = '2025-09-30'").count() == 0
+    assert run_daily_alerts(spark, folder, f"{folder}/alerts") == []

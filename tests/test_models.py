@@ -50,7 +50,10 @@ def test_boosted_learns_planted_signal(spark):
 
 def test_model_roundtrip_scores_identically(spark, sf_dir):
     rows = models.model_roundtrip(spark, sf_dir).collect()
-    assert rows and all(r.score_before == r.score_after for r in rows)
+    valid = models.change_rate_training_set(spark, sf_dir).where("split = 'valid'")
+    assert len(rows) == valid.count()
+    assert sum(r.fault_time is None for r in rows) == valid.where("fault_time IS NULL").count() > 0
+    assert all(r.score_before == r.score_after for r in rows)
 
 
 def test_forest_job_reports_aucs_and_feature_count(spark, sf_dir):
