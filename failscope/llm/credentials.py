@@ -8,6 +8,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -69,7 +70,8 @@ def find_secrets(text: str, scope: int = 200) -> list[Span]:
                 spans.append(Span(m.start(), m.end(), kind))
     taken = sorted(spans)
     weak = [Span(*m.span(), "secret") for m in _SECRET.finditer(text) if looks_random(m[0])]
-    weak = [w for w in weak if not any(s.start < w.end and w.start < s.end for s in taken)]
+    starts, reach = [s.start for s in taken], [0, *accumulate((s.end for s in taken), max)]
+    weak = [w for w in weak if reach[bisect_left(starts, w.end)] <= w.start]
     if weak:
         names = [Span(*m.span(), "identifier") for m in _IDENTIFIER.finditer(text)]
         named = interval_join(weak, names, scope)
