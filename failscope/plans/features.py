@@ -24,8 +24,9 @@ from failscope.presets import (
     ATTRIBUTES, CALENDAR, DEVIATION_METRICS, DROPPED, LOOKBACK_DAYS, MONTH_WINDOW, TRAILING_AGGS,
     TRAILING_WINDOWS, USABLE,
 )
-from failscope.session import run_folder
+from failscope.session import checkpointed, run_folder
 from failscope.sources.files import write_by_day
+from failscope.sources.tables import read_keyed, replace_keys, write_keyed
 
 K = ["serial_number", "model"]
 USAGE_INPUTS = ["smart_5raw", "smart_9raw", "smart_12raw", "smart_197raw", "smart_198raw",
@@ -315,26 +316,19 @@ def history_feature_table_columns(spark: SparkSession, data_dir: str) -> list[st
 
 
 # ------------------------------------------------------------- late merge
-def fold_late_readings(spark: SparkSession, table: str, late: DataFrame, panel_rows: DataFrame,
-                       faults: DataFrame, start: _dt.date, end: _dt.date, horizon_days: int = 30) -> None:
+def fold_late_readings(table: str, number: int, late: DataFrame, panel_rows: DataFrame, faults: DataFrame,
+                       start: _dt.date, end: _dt.date, horizon_days: int = 30) -> None:
     """Fold late readings into the stored labelled feature table at ``table``.
 
     A reading of day d can change the features of its disk on days d..d+30
     only; those disk-days are recomputed from ``panel_rows`` (all readings,
-    on time and late) and replace their stored rows. Other disks are left in
-    place.
+    on time and late) and stored as batch ``number``. Nothing else is rewritten.
     """
-    from failscope.sources.tables import read_keyed, replace_keys
-
-    hit = late.select(*K, F.explode(F.sequence(F.col("dt"), F.date_add("dt", MONTH_WINDOW))).alias("dt")).where(
-        F.col("dt").between(start, end)).distinct()
-    keys = hit.select(*K).distinct()
-    mine = panel_rows.join(keys, K, "left_semi")
+    hit = checkpointed(late.select(*K, F.explode(F.sequence(F.col("dt"), F.date_add("dt", MONTH_WINDOW))).alias("dt")).where(
+        F.col("dt").between(start, end)).distinct())
+    mine = panel_rows.join(hit.select(*K).distinct(), K, "left_semi")
     fresh = history_columns(mine).join(hit, [*K, "dt"], "left_semi")
-    fresh = label_horizon(fresh, faults, horizon_days)
-    stored = read_keyed(spark, table).drop("bucket")
-    kept = stored.join(keys, K, "left_semi").join(hit, [*K, "dt"], "left_anti")
-    replace_keys(spark, table, keys, kept.unionByName(fresh.select(*stored.columns)), columns=stored.columns)
+    replace_keys(table, number, hit, label_horizon(fresh, faults, horizon_days))
 
 
 def history_features_late_merge(spark: SparkSession, data_dir: str, start: _dt.date = CALENDAR.history_start,
@@ -343,7 +337,6 @@ def history_features_late_merge(spark: SparkSession, data_dir: str, start: _dt.d
     arrived by the end of ``end``, then fold in the readings that arrived
     later, recomputing only the disk-days they affect. The result equals the
     table built from all readings."""
-    from failscope.sources.tables import read_keyed, write_keyed
     from failscope.sources.telemetry import accepted_log_rows, collapse_daily, raw_days
 
     # Readings stored from the midnight after ``end`` on are late (no time zone).
@@ -357,10 +350,10 @@ def history_features_late_merge(spark: SparkSession, data_dir: str, start: _dt.d
     faults = common.faults(spark, data_dir).cache()
     out = run_folder(spark, "history_features_late_merge")
     first = label_horizon(history_columns(on_time).where(F.col("dt").between(start, end)), faults)
-    write_keyed(first, out)
+    write_keyed(first, out, [*K, "dt"])
     late = rows.where(F.col("collected_at") >= cutoff).select(*K, "dt")
-    fold_late_readings(spark, out, late, everything, faults, start, end)
-    return read_keyed(spark, out).drop("bucket").select(*first.columns)
+    fold_late_readings(out, 1, late, everything, faults, start, end)
+    return read_keyed(spark, out).select(*first.columns)
 
 
 def _history_table_sql() -> str:

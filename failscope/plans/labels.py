@@ -107,24 +107,23 @@ def relabel_on_new_faults(spark: SparkSession, data_dir: str,
     batch = faults.where(F.col("fault_time") >= cutoff)
     out = run_folder(spark, "relabel_on_new_faults")
     write_keyed(_labels(spark, data_dir, faults=old), f"{out}/labels")
-    write_keyed(old, f"{out}/faults")
+    old.select(*K, "fault_time", "tag").write.parquet(f"{out}/faults/batch=0")
     for _ in range(2):
-        apply_fault_batch(spark, data_dir, f"{out}/labels", f"{out}/faults", batch)
+        apply_fault_batch(spark, data_dir, f"{out}/labels", f"{out}/faults", batch, 1)
     return read_keyed(spark, f"{out}/labels").select(*OUT)
 
 
 def apply_fault_batch(spark: SparkSession, data_dir: str, labels_path: str, faults_path: str,
-                      batch: DataFrame) -> None:
-    """Merge ``batch`` into the stored faults and rewrite the labels of the
-    disks it names (only their buckets are touched)."""
-    keys = batch.select(*K).distinct()
-    stored = read_keyed(spark, faults_path).select(*K, "fault_time", "tag")
-    merged = stored.join(keys, K, "left_semi").unionByName(batch.select(*K, "fault_time", "tag")).distinct()
-    replace_keys(spark, faults_path, keys, merged, columns=[*K, "fault_time", "tag"])
-    mine = read_keyed(spark, faults_path).join(keys, K, "left_semi").select(*K, "fault_time", "tag")
+                      batch: DataFrame, number: int) -> None:
+    """Store the faults of ``batch`` and replace the labels of the disks it
+    names; nothing of other disks is rewritten. ``number`` names the batch,
+    from 1 on, and a batch applied again replaces itself."""
+    batch.select(*K, "fault_time", "tag").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        f"{faults_path}/batch={number}")
+    keys = spark.read.parquet(f"{faults_path}/batch={number}").select(*K).distinct()
+    mine = spark.read.parquet(faults_path).drop("batch").distinct().join(keys, K, "left_semi")
     p = common.panel(spark, data_dir, attributes=[]).select(*K, "dt").join(keys, K, "left_semi")
-    fresh = label_op(p, mine, HORIZON_DAYS).select(*OUT)
-    replace_keys(spark, labels_path, keys, fresh, columns=OUT)
+    replace_keys(labels_path, number, keys, label_op(p, mine, HORIZON_DAYS).select(*OUT))
 
 
 RELABEL_ON_NEW_FAULTS_SQL = LABEL_HORIZON_SQL

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from failscope.operators.change import change_features as change_op
 from failscope.plans import common
-from failscope.plans.alerts import SCORE_METRIC, top_changed_disks
+from failscope.plans.alerts import SCORE_METRIC, change_scores
 from failscope.plans.features import scoring_rows
 from failscope.plans.ingest import _first_seen_rows
 from failscope.operators.aggregates import first_seen
-from failscope.presets import ATTRIBUTES, CALENDAR, LOOKBACK_DAYS, USABLE
+from failscope.presets import ATTRIBUTES, CALENDAR, LOOKBACK_DAYS, TOP_K, USABLE
 from failscope.session import run_folder
 from failscope.sources.tables import read_keyed, write_keyed
 from failscope.sources.telemetry import accepted_log_rows, feed_rows, raw_days, table_path
 from failscope.streaming.feed import (
-    DayRecompute, fleet_counts_handler, first_seen_handler, late_counts, late_rows_handler, read_feed_stream,
-    run_batches,
+    DailyAlerts, DiskDayRecompute, first_seen_handler, fleet_counts_handler, late_counts, late_rows_handler,
+    read_feed_stream, run_batches,
 )
 from failscope.streaming.store import ReadingStore
 
@@ -90,7 +90,7 @@ def run_stream_ingest(spark: SparkSession, feed_path: str, store_path: str, prog
     store = ReadingStore(spark, store_path, attributes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(store.shape(feed_rows(batch, store.attributes), "feed", 3))
+        store.add(store.shape(feed_rows(batch, store.attributes), "feed", 3), batch_id + 1)
 
     run_batches(read_feed_stream(spark, feed_path, max_files_per_trigger), handle, progress)
     return store.read().select("serial_number", "model", "dt", "manufacturer", "record_id", "collected_at",
@@ -99,63 +99,66 @@ def run_stream_ingest(spark: SparkSession, feed_path: str, store_path: str, prog
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed as a stream: clean records, apply redeliveries once,
-    upsert late and corrected readings (latest arrival wins) into a
-    day-partitioned store, and resume after a stop."""
+    let late and corrected readings win over earlier ones without rewriting
+    them, and resume after a stop."""
     out = run_folder(spark, "stream_ingest_feed")
     return run_stream_ingest(spark, _feed(data_dir), f"{out}/store", f"{out}/progress")
 
 
-# -------------------------------------------------- day recompute streams
+# ---------------------------------------------- results per disk and day
 def seeded_store(spark: SparkSession, data_dir: str, path: str, attributes: Sequence[str],
                  start: _dt.date, end: _dt.date) -> ReadingStore:
     """A reading store seeded with the clean log readings of ``[start, end]``."""
     store = ReadingStore(spark, path, attributes)
     log = accepted_log_rows(raw_days(common.raw_log(spark, data_dir), start, end), attributes)
-    store.upsert(store.shape(log.where(F.col("dt").between(start, end)), "log", 2))
+    store.add(store.shape(log.where(F.col("dt").between(start, end)), "log", 2), 0)
     return store
 
 
-def run_day_stream(spark: SparkSession, feed_path: str, store: ReadingStore, out: str, progress: str, compute,
-                   reach: int = LOOKBACK_DAYS, lookback: int = LOOKBACK_DAYS, start=CALENDAR.score_start,
-                   end=CALENDAR.score_end, max_files_per_trigger: int | None = None) -> DataFrame:
-    handle = DayRecompute(store, out, compute, reach, lookback, start, end)
-    run_batches(read_feed_stream(spark, feed_path, max_files_per_trigger), handle, progress)
-    return spark.read.parquet(out)
+def _recompute(store: ReadingStore, out: str, compute) -> DiskDayRecompute:
+    return DiskDayRecompute(store, out, compute, LOOKBACK_DAYS, LOOKBACK_DAYS, CALENDAR.score_start, CALENDAR.score_end)
+
+
+def run_disk_day_stream(spark: SparkSession, feed_path: str, store: ReadingStore, out: str, progress: str, compute,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the results of ``compute`` for every disk and scoring day at ``out``."""
+    run_batches(read_feed_stream(spark, feed_path, max_files_per_trigger), _recompute(store, out, compute), progress)
+    return read_keyed(spark, out)
 
 
-def change_rows(hist: DataFrame, days: list) -> DataFrame:
-    """Scoring-time change features (21-day look-back) of ``days``."""
-    return change_op(hist, USABLE, lookback_days=LOOKBACK_DAYS).where(F.col("dt").isin(days))
+def run_stream_daily_alerts(spark: SparkSession, feed_path: str, store: ReadingStore, out: str, progress: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the top alerts of every scoring day at ``out``, with the scores behind them."""
+    handle = DailyAlerts(_recompute(store, f"{out}/scores", change_scores), f"{out}/alerts", TOP_K)
+    run_batches(read_feed_stream(spark, feed_path, max_files_per_trigger), handle, progress)
+    return read_keyed(spark, f"{out}/alerts").select("dt", "serial_number", "model", "score", "rank")
 
 
-def matrix_rows(hist: DataFrame, days: list) -> DataFrame:
-    return scoring_rows(hist, days[0], days[-1], LOOKBACK_DAYS).where(F.col("dt").isin(days))
+def change_rows(hist: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Scoring-time change features (21-day look-back) of ``[start, end]``."""
+    return change_op(hist, USABLE, lookback_days=LOOKBACK_DAYS).where(F.col("dt").between(start, end))
 
 
-def alert_rows(hist: DataFrame, days: list) -> DataFrame:
-    return top_changed_disks(hist, days[0], days[-1]).where(F.col("dt").isin(days))
+SEED_START = CALENDAR.score_start - _dt.timedelta(days=LOOKBACK_DAYS)
 
 
-def _day_job(spark, data_dir, job, attributes, compute, seed_start, columns) -> DataFrame:
+def _disk_day_job(spark: SparkSession, data_dir: str, job: str, compute) -> DataFrame:
     out = run_folder(spark, job)
-    store = seeded_store(spark, data_dir, f"{out}/store", attributes, seed_start, CALENDAR.seed_end)
-    res = run_day_stream(spark, _feed(data_dir), store, f"{out}/out", f"{out}/progress", compute)
-    return res.select(*columns)
+    store = seeded_store(spark, data_dir, f"{out}/store", USABLE, SEED_START, CALENDAR.seed_end)
+    return run_disk_day_stream(spark, _feed(data_dir), store, f"{out}/out", f"{out}/progress", compute)
 
 
 def stream_change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change features (21-day look-back) for each disk and feed day as the
     feed streams in, seeded with August history; a late reading re-emits the
-    days it can affect."""
-    start = CALENDAR.score_start - _dt.timedelta(days=LOOKBACK_DAYS)
+    days of its disk that it can affect."""
     cols = ["serial_number", "model", "dt"] + [f"{c}{s}" for c in USABLE for s in ("", "_shift", "_diff", "_diff_rate")]
-    return _day_job(spark, data_dir, "stream_change_features", USABLE, change_rows, start, cols)
+    return _disk_day_job(spark, data_dir, "stream_change_features", change_rows).select(*cols)
 
 
 def stream_scoring_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled model-input rows for each disk and feed day, as the feed streams in."""
-    start = CALENDAR.score_start - _dt.timedelta(days=LOOKBACK_DAYS)
-    out = _day_job(spark, data_dir, "stream_scoring_feature_matrix", USABLE, matrix_rows, start, ["*"])
+    out = _disk_day_job(spark, data_dir, "stream_scoring_feature_matrix", scoring_rows)
     first = ["serial_number", "model", "dt"]
     return out.select(*first, *[c for c in out.columns if c not in first])
 
@@ -163,8 +166,9 @@ def stream_scoring_feature_matrix(spark: SparkSession, data_dir: str) -> DataFra
 def stream_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed day's top 19 disks by written-volume change, revised while
     the day's readings keep arriving; stored per day and resumable."""
-    return _day_job(spark, data_dir, "stream_daily_alerts", [SCORE_METRIC], alert_rows, CALENDAR.seed_start,
-                    ["dt", "serial_number", "model", "score", "rank"])
+    out = run_folder(spark, "stream_daily_alerts")
+    store = seeded_store(spark, data_dir, f"{out}/store", [SCORE_METRIC], CALENDAR.seed_start, CALENDAR.seed_end)
+    return run_stream_daily_alerts(spark, _feed(data_dir), store, out, f"{out}/progress")
 
 
 STREAM_FLEET_DAILY_COUNTS_SQL = """

@@ -1,73 +1,64 @@
-"""Stored tables that jobs update in place by key.
+"""Stored tables that jobs update by key, without rewriting what did not change.
 
-A keyed table is Parquet partitioned by ``bucket``, a hash of the entity key.
-An update reads only the buckets its batch touches (dynamic partition pruning
-on the semi-join), recomputes them, cuts the lineage with ``checkpoint()`` so
-the write never reads its own target, and overwrites just those buckets
-(dynamic partition overwrite). Untouched buckets are never rewritten.
+A keyed table is a folder of versions. Each batch stores the rows of the keys
+that it replaces as a version of its own, next to the list of those keys.
+Readers take each key from its newest version; a key listed there without rows
+is gone. Files of earlier versions are never touched, and a batch that is
+applied again under its number replaces only its own files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failscope.session import storage_root
-from failscope.spec import DISK, PanelSpec
+from failscope.session import checkpointed
+from failscope.spec import DISK
 
-BUCKETS = 32
 
+def write_keyed(df: DataFrame, path: str, key: Sequence[str] = DISK.key) -> None:
+    """Start a keyed table at ``path`` with the rows of ``df``."""
+    replace_keys(path, 0, df.select(*key).limit(0), df)
 
-def key_bucket(spec: PanelSpec = DISK, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*spec.key), F.lit(buckets)).cast("int")
 
+def read_keyed(spark: SparkSession, path: str, besides: int | None = None) -> DataFrame:
+    """The current rows, or those there would be without the version ``besides``.
 
-def write_keyed(df: DataFrame, path: str, spec: PanelSpec = DISK, buckets: int = BUCKETS) -> None:
-    """Write ``df`` as a keyed table, replacing whatever was at ``path``."""
-    out = df.withColumn("bucket", key_bucket(spec, buckets))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+    Only replaced keys take part in the join, so while they are few it is a
+    broadcast join and the table is read without a shuffle.
+    """
+    rows, keys = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/keys")
+    if besides is not None:
+        rows, keys = rows.where(F.col("version") != besides), keys.where(F.col("version") != besides)
+    key = [c for c in keys.columns if c != "version"]
+    newest = keys.groupBy(*key).agg(F.max("version").alias("_newest"))
+    current = F.col("version") == F.coalesce("_newest", F.lit(0))
+    return rows.join(newest, key, "left").where(current).select(*[c for c in rows.columns if c != "version"])
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def replace_keys(path: str, version: int, keys: DataFrame, rows: DataFrame) -> None:
+    """Replace all rows of ``keys`` by ``rows`` as the batch numbered ``version``.
 
+    The new rows count once their keys are listed, so a stop between the two
+    writes leaves the table as it was.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/rows/version={version}")
+    keys.distinct().write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/keys/version={version}")
 
-def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite exactly the buckets present in ``rows`` (which carries
-    ``bucket``), after materializing ``rows`` in the checkpoint folder."""
-    storage_root(spark)
-    rows = rows.checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
+def upsert_min(spark: SparkSession, path: str, version: int, batch: DataFrame, value: str,
+               key: Sequence[str] = DISK.key) -> None:
+    """Insert new keys of ``batch`` and lower ``value`` where the batch has a smaller one."""
+    stored = read_keyed(spark, path, besides=version).select(*key, F.col(value).alias("_stored"))
+    least = batch.groupBy(*key).agg(F.min(value).alias(value))
+    better = least.join(stored, list(key), "left").where(F.col("_stored").isNull() | (F.col(value) < F.col("_stored")))
+    better = checkpointed(better.drop("_stored"))
+    replace_keys(path, version, better.select(*key), better)
 
-def touched(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """Stored rows in the buckets that ``batch_keys`` (with ``bucket``) hit."""
-    return stored.join(batch_keys.select("bucket").distinct(), "bucket", "left_semi")
 
-
-def upsert_min(spark: SparkSession, path: str, batch: DataFrame, value: str,
-               spec: PanelSpec = DISK, buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` (key, ``value``) into the keyed table at ``path``,
-    keeping per key the smaller ``value``. New keys are inserted; merging the
-    same batch again leaves every row as it is."""
-    b = batch.groupBy(*spec.key).agg(F.min(value).alias(value)).withColumn("bucket", key_bucket(spec, buckets))
-    cur = touched(read_keyed(spark, path), b).select(*spec.key, value, "bucket")
-    merged = cur.unionByName(b).groupBy(*spec.key, "bucket").agg(F.min(value).alias(value))
-    replace_buckets(spark, path, merged.select(*spec.key, value, "bucket"))
-
-
-def replace_keys(spark: SparkSession, path: str, keys: DataFrame, new_rows: DataFrame,
-                 spec: PanelSpec = DISK, buckets: int = BUCKETS,
-                 columns: Sequence[str] | None = None) -> None:
-    """Replace every stored row of the entities in ``keys`` by ``new_rows``;
-    rows of other entities in the same buckets are carried over unchanged."""
-    k = keys.select(*spec.key).distinct().withColumn("bucket", key_bucket(spec, buckets))
-    stored = read_keyed(spark, path)
-    columns = list(columns) if columns is not None else [c for c in stored.columns if c != "bucket"]
-    keep = touched(stored, k).join(k.select(*spec.key), list(spec.key), "left_anti")
-    fresh = new_rows.join(k.select(*spec.key), list(spec.key), "left_semi").withColumn(
-        "bucket", key_bucket(spec, buckets))
-    merged = keep.select(*columns, "bucket").unionByName(fresh.select(*columns, "bucket"))
-    replace_buckets(spark, path, merged)
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the current rows as a new keyed table with a single version at ``target``."""
+    key = [c for c in spark.read.parquet(f"{path}/keys").columns if c != "version"]
+    write_keyed(read_keyed(spark, path), target, key)

@@ -1,17 +1,20 @@
 """Streaming jobs over the live feed, each a ``foreachBatch`` sink that
-upserts into stored tables and rewrites only the days a batch affects."""
+updates stored tables and recomputes only what a batch affects."""
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.dates import parse_day
-from failscope.sources.tables import upsert_min
+from failscope.operators.alerts import daily_top_k
+from failscope.session import checkpointed
+from failscope.sources.tables import read_keyed, replace_keys, upsert_min
 from failscope.sources.telemetry import FEED_SCHEMA, feed_rows
+from failscope.spec import DISK
 from failscope.streaming.store import ReadingStore, days_of, overwrite_days, read_days, source_of, upsert_days
 
 
@@ -39,23 +42,13 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], pro
     return q
 
 
-def affected_days(days: Sequence[_dt.date], reach: int, start: _dt.date, end: _dt.date) -> list:
-    """Output days whose features can change when readings of ``days`` change:
-    each day and the ``reach`` days after it, clipped to ``[start, end]``."""
-    out = set()
-    for d in days:
-        for i in range(reach + 1):
-            x = d + _dt.timedelta(days=i)
-            if start <= x <= end:
-                out.add(x)
-    return sorted(out)
+class DiskDayRecompute:
+    """Keeps a keyed table of results per disk and day current as readings arrive.
 
-
-class DayRecompute:
-    """Keeps an output table of per-day results current as readings arrive.
-
-    ``compute(history, days)`` returns the output rows of ``days`` from the
-    reading history; only those day partitions are rewritten.
+    A reading can change the results of its own disk on its day and the
+    ``reach`` days after it. Only those disk-days are recomputed, from the
+    readings of the disks in the batch, and stored as the batch's version.
+    ``compute(history, start, end)`` returns the results of ``[start, end]``.
     """
 
     def __init__(self, store: ReadingStore, out_path: str, compute, reach: int, lookback: int,
@@ -64,14 +57,36 @@ class DayRecompute:
         self.reach, self.lookback, self.start, self.end = reach, lookback, start, end
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.store.shape(feed_rows(batch, self.store.attributes), "feed", 3)
-        touched = self.store.upsert(rows)
-        days = affected_days(touched, self.reach, self.start, self.end)
-        if not days:
-            return
-        hist = self.store.read(days[0] - _dt.timedelta(days=self.lookback), days[-1])
-        out = self.compute(hist, days)
-        overwrite_days(self.store.spark, self.out_path, out.where(F.col("dt").isin(days)))
+        self.store.add(self.store.shape(feed_rows(batch, self.store.attributes), "feed", 3), batch_id + 1)
+        key = list(DISK.key)
+        first = self.start - _dt.timedelta(days=self.reach)
+        arrived = self.store.delivered(batch_id + 1).where(F.col("dt").between(first, self.end))
+        disks = checkpointed(arrived.groupBy(*key).agg(F.collect_set("dt").alias("_arrived")))  # a day at most once
+        history = self.store.read(self.start - _dt.timedelta(days=self.lookback), self.end, disks)
+        reached = F.exists("_arrived", lambda day: F.col("dt").between(day, F.date_add(day, self.reach)))
+
+        def due(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("dt").between(self.start, self.end)).join(disks, key).where(reached).drop("_arrived")
+
+        replace_keys(self.out_path, batch_id + 1, due(history.select(*key, "dt")), due(self.compute(history, self.start, self.end)))
+
+
+class DailyAlerts:
+    """Keeps each day's ``k`` highest scores current, over stored scores per disk and day.
+
+    The days that a batch re-scores are ranked again; a day that has no score
+    left loses its alerts.
+    """
+
+    def __init__(self, scores: DiskDayRecompute, out_path: str, k: int):
+        self.scores, self.out_path, self.k = scores, out_path, k
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.scores(batch, batch_id)
+        spark, path = self.scores.store.spark, self.scores.out_path
+        days = spark.read.parquet(f"{path}/keys/version={batch_id + 1}").select("dt").distinct()
+        scored = read_keyed(spark, path).where(F.col("dt").isin(days_of(days)))
+        replace_keys(self.out_path, batch_id + 1, days, daily_top_k(scored, self.k))
 
 
 # --------------------------------------------------------------- first seen
@@ -79,7 +94,7 @@ def first_seen_handler(spark: SparkSession, table: str):
     """Batch handler that lowers or inserts first-seen days by key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = feed_rows(batch, []).select("serial_number", "model", F.col("dt").alias("first_time"))
-        upsert_min(spark, table, rows, "first_time")
+        upsert_min(spark, table, batch_id + 1, rows, "first_time")
     return handle
 
 

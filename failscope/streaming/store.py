@@ -1,7 +1,7 @@
-"""Day-partitioned stores that streaming batches upsert into.
+"""Stores that streaming batches write into.
 
-Each micro-batch touches a few reading days. A store rewrites only those
-day partitions: stored rows of the touched days are merged with the batch,
+Readings are kept by delivery. Counts per day are kept by day, and a batch
+rewrites only its own days: stored rows of those days are merged with the batch,
 the merge is checkpointed (so the write never reads its own target) and the
 days are overwritten with dynamic partition overwrite. Replaying a batch
 gives the same partitions, so a restart from saved progress cannot double
@@ -64,18 +64,17 @@ def upsert_days(spark: SparkSession, path: str, rows: DataFrame, combine: Callab
 
 
 class ReadingStore:
-    """Clean readings per disk and day, kept collapsed: a new reading of a
-    stored disk-day wins by source rank, then arrival time, then record id,
-    exactly as in the batch history."""
+    """Readings as they were delivered, each delivery in files of its own.
+
+    Nothing is rewritten when late or corrected readings arrive: reading the
+    store keeps one reading per disk and day, by source rank, then arrival
+    time, then record id, exactly as in the batch history.
+    """
 
     def __init__(self, spark: SparkSession, path: str, attributes: Sequence[str]):
         self.spark, self.path, self.attributes = spark, path, list(attributes)
         self.columns = ["serial_number", "model", "dt", *READING_ORDER, *self.attributes, "manufacturer", "source"]
 
-    def _collapse(self, rows: DataFrame) -> DataFrame:
-        keep = [*READING_ORDER, *self.attributes, "manufacturer", "source"]
-        return collapse_daily(rows, READING_ORDER, keep=keep).select(*self.columns)
-
     def shape(self, rows: DataFrame, source: str, rank: int) -> DataFrame:
         """Rows from ``feed_rows``/``accepted_log_rows`` in store shape."""
         if "record_id" not in rows.columns:
@@ -83,16 +82,25 @@ class ReadingStore:
         return rows.select("serial_number", "model", "dt", F.lit(rank).alias("_rank"), "collected_at",
                            "record_id", *self.attributes, "manufacturer", F.lit(source).alias("source"))
 
-    def upsert(self, rows: DataFrame) -> list:
-        return upsert_days(self.spark, self.path, rows.select(*self.columns), self._collapse)
+    def add(self, rows: DataFrame, delivery: int) -> None:
+        """Store a delivery; storing it again replaces it."""
+        (rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{self.path}/delivery={delivery}"))
 
-    def read(self, start=None, end=None) -> DataFrame:
+    def delivered(self, delivery: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/delivery={delivery}")
+
+    def read(self, start=None, end=None, disks: DataFrame | None = None) -> DataFrame:
+        """Readings of ``[start, end]``, optionally only those of ``disks``."""
         df = self.spark.read.parquet(self.path)
         if start is not None:
             df = df.where(F.col("dt") >= start)
         if end is not None:
             df = df.where(F.col("dt") <= end)
-        return df.select(*self.columns)
+        if disks is not None:
+            df = df.join(disks, ["serial_number", "model"], "left_semi")
+        keep = [*READING_ORDER, *self.attributes, "manufacturer", "source"]
+        return collapse_daily(df, READING_ORDER, keep=keep).select(*self.columns)
 
 
 def local_path(path: str) -> str:

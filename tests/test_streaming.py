@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import rows_of
 from failscope.operators.aggregates import first_seen
@@ -13,7 +14,9 @@ from failscope.plans import alerts, common, ingest, streams
 from failscope.plans.ingest import _first_seen_rows
 from failscope.session import run_folder
 from failscope.sources.tables import read_keyed, write_keyed
-from failscope.sources.telemetry import table_path
+from failscope.sources.telemetry import FEED_SCHEMA, table_path
+from failscope.streaming.feed import DailyAlerts, DiskDayRecompute
+from failscope.streaming.store import ReadingStore
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +74,40 @@ def test_daily_alerts_revised_and_resumed(spark, sf_dir, feed_parts):
                                  dt.date(2025, 8, 10), dt.date(2025, 8, 31))
     half = len(files) // 2
     _deliver(spark, files[:half], f"{out}/in")
-    streams.run_day_stream(spark, f"{out}/in", store, f"{out}/out", f"{out}/progress", streams.alert_rows,
-                           max_files_per_trigger=1)
+    streams.run_stream_daily_alerts(spark, f"{out}/in", store, out, f"{out}/progress", max_files_per_trigger=1)
     _deliver(spark, files[half:], f"{out}/in")
-    res = streams.run_day_stream(spark, f"{out}/in", store, f"{out}/out", f"{out}/progress", streams.alert_rows,
-                                 max_files_per_trigger=1)
-    _same(res.select("dt", "serial_number", "model", "score", "rank"), alerts.top_changed_disks_daily(spark, sf_dir))
+    res = streams.run_stream_daily_alerts(spark, f"{out}/in", store, out, f"{out}/progress", max_files_per_trigger=1)
+    _same(res, alerts.top_changed_disks_daily(spark, sf_dir))
+
+
+def _readings(spark, rows):
+    """Feed records made up for a test: serial, day, written volume and arrival day."""
+    schema = [f for f in FEED_SCHEMA.fields if f.name in ("dt", "serial_number", "model", "manufacturer", "record_id", "collected_at")]
+    data = [{"serial_number": s, "model": 1, "manufacturer": "A", "dt": f"202509{day:02d}", "record_id": 100 * arrived + k,
+             "collected_at": dt.datetime(2025, 9, arrived)} for k, (s, day, _, arrived) in enumerate(rows)]
+    df = spark.createDataFrame([tuple(d[f.name] for f in schema) for d in data], T.StructType(schema))
+    volume = spark.createDataFrame([(d["record_id"], float(r[2])) for d, r in zip(data, rows)], "record_id long, v double")
+    df = df.join(volume, "record_id")
+    have = {f.name for f in schema}
+    return df.select(*[F.col(f.name) if f.name in have else
+                       (F.col("v") if f.name == alerts.SCORE_METRIC else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in FEED_SCHEMA.fields])
+
+
+def test_late_reading_touches_its_own_disk_and_can_empty_a_day(spark):
+    out = run_folder(spark, "t_revised")
+    store = ReadingStore(spark, f"{out}/store", [alerts.SCORE_METRIC])
+    scores = DiskDayRecompute(store, f"{out}/scores", alerts.change_scores, 21, 21, dt.date(2025, 9, 1), dt.date(2025, 9, 30))
+    handle = DailyAlerts(scores, f"{out}/alerts", 19)
+    handle(_readings(spark, [("a", 1, 10, 2), ("a", 2, 20, 3), ("b", 1, 10, 2), ("b", 3, 15, 4)]), 0)
+    found = lambda: {(r.dt.day, r.serial_number, r.score) for r in read_keyed(spark, f"{out}/alerts").collect()}
+    assert found() == {(2, "a", 1.0), (3, "b", 0.5)}
+    # The first reading of disk a is corrected to 0: its rate of change on day 2 is undefined.
+    late = _readings(spark, [("a", 1, 0, 9)])
+    for _ in range(2):  # a replayed batch changes nothing
+        handle(late, 1)
+        assert found() == {(3, "b", 0.5)}
+    assert {r.serial_number for r in spark.read.parquet(f"{out}/scores/keys/version=2").collect()} == {"a"}
 
 
 def test_counts_and_late_rows_do_not_depend_on_batches(spark, sf_dir, feed_parts):
