@@ -50,6 +50,7 @@ class ByteBpe:
         self.bytes_of = [b""] * (max(ranks.values()) + 1)
         for b, r in ranks.items():
             self.bytes_of[r] = b
+        self.byte_table, self.byte_lengths = pa.array(self.bytes_of, pa.binary()), np.array([len(b) for b in self.bytes_of])
 
     def _word(self, word: str) -> bytes:
         """Ids of one pre-token: its own id if it has one, else by merging."""
@@ -81,6 +82,13 @@ class ByteBpe:
         only the joined bytes are text."""
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
+    def decode_lists(self, ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+        """The bytes of many token sequences that stand one after the other in ``ids``."""
+        data = self.byte_table.take(ids).buffers()[2]  # the bytes of all tokens, already joined
+        token_ends = np.r_[0, np.cumsum(self.byte_lengths[ids.to_numpy()])]
+        ends = token_ends[np.r_[0, np.cumsum(lengths)].astype(np.int64)].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+
     def offsets(self, ids: list[int]) -> tuple[list[int], list[int]]:
         """Character span of each token; a character split between tokens lies in the span of each."""
         raw = np.frombuffer(self.decode(ids), np.uint8)
@@ -136,10 +144,7 @@ def decode_ids(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 lists = batch[ids]
-                values = lists.flatten().to_pylist()
-                ends = np.cumsum([0, *(x or 0 for x in lists.value_lengths().to_pylist())])
-                own = codec(ranks)
-                texts = [own.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pa.array(texts, pa.binary())], schema.fieldNames())
+                texts = codec(ranks).decode_lists(lists.flatten(), lists.value_lengths().fill_null(0).to_numpy())
+                yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), texts], schema.fieldNames())
 
     return encoded.select(*[f.name for f in kept]).mapInArrow(run, schema)
