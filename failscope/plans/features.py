@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from failscope.functions.dates import month_start
 from failscope.operators.change import USAGE_COLUMNS, change_features as change_op, usage_ratios
 from failscope.operators.history import history_features
-from failscope.operators.joins import broadcast_if_small
 from failscope.operators.labels import fill_missing, label_horizon
 from failscope.operators.windows import delta_ratio as delta_ratio_op
 from failscope.plans import common
 from failscope.plans.ingest import _first_seen_rows, _first_seen_sql
 from failscope.operators.aggregates import first_seen
 from failscope.plans.sqlparts import (
-    CLEAN_ARCHIVE_SQL, FAULTS_SQL, clean_feed_sql, clean_panel_sql, unified_sql, with_ctes,
+    FAULTS_SQL, clean_feed_sql, clean_panel_sql, unified_sql, with_ctes,
 )
 from failscope.presets import (
     ATTRIBUTES, CALENDAR, DEVIATION_METRICS, DROPPED, LOOKBACK_DAYS, MONTH_WINDOW, TRAILING_AGGS,
