@@ -24,11 +24,16 @@ from failscope.llm.byte_bpe import byte_characters
 
 #: Larger pieces repeat more words, and each is merged once in a piece.
 PIECE_BYTES = 6_000_000
-#: White space to the vocabulary's pattern; Python counts U+001C to U+001F too.
-_ODD_SPACE = r"[\x1c-\x1f\x00]"
 #: Marks that end a word and stand together in one pre-token; not the apostrophe.
 _MARKS = string.punctuation.replace("'", "")
+#: White space to the vocabulary's pattern; Python counts U+001C to U+001F too.
 _CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
+#: The kind of each byte.
+_OTHER, _SPACE, _LETTER, _DIGIT, _MARK = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+for _kind, _characters in ((_SPACE, string.whitespace), (_LETTER, string.ascii_letters), (_DIGIT, string.digits), (_MARK, _MARKS)):
+    _KIND[list(_characters.encode())] = _kind
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Ranks:
@@ -83,10 +88,12 @@ class PairMerger:
         keys = np.array([vocab[a] * int(self.size) + vocab[b] for a, b in pairs], np.uint64)
         self.ranks = Ranks(keys, np.arange(len(keys), dtype=np.int32))
 
-    def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all words, one after the other, and how many each word has."""
-        length = np.array([len(w) for w in words])
-        raw = np.frombuffer(b"".join(words), np.uint8)
+    def merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words (none empty), one after the other, and how many each word has."""
+        if not len(words):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+        length, raw = np.diff(bounds), np.frombuffer(words.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
         last = np.zeros(len(raw), bool)
         last[np.cumsum(length) - 1] = True
         symbols, owner = self.symbol[raw + np.uint16(256) * last], np.repeat(np.arange(len(words), dtype=np.int32), length)
@@ -129,35 +136,68 @@ class PairMerger:
             return [word.encode(), low[len(word):].encode()] if len(word) < len(low) else [word.encode()]
         return [w.encode() for w in self.split.findall(low)]
 
-    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, dict[str, int]]:
-        """Chunks between white space, how many each text has, and those that stand for special tokens."""
-        special = [s for s in self.special if pc.any(pc.match_substring(texts, s)).as_py()]
-        if not special and not pc.any(pc.match_substring_regex(texts, _ODD_SPACE)).as_py():
-            lists = pc.utf8_split_whitespace(texts)
-            flat = lists.flatten()
-            full = pc.not_equal(flat, "")
-            owner = lists.value_parent_indices() if hasattr(lists, "value_parent_indices") else pc.list_parent_indices(lists)
-            return flat.filter(full), np.bincount(owner.filter(full).to_numpy(), minlength=len(texts)), {}
-        mark = {f"\0{s}": ids for s, ids in self.special.items()}  # as special tokens stand where no text can
-        rows = [[c for k, part in enumerate(self.cut.split(t)) for c in ([f"\0{part}"] if k % 2 else _CHUNKS.findall(part))] for t in texts.to_pylist()]
-        return pa.array([c for row in rows for c in row], pa.string()), np.array([len(r) for r in rows]), mark
+    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Pre-tokens in lower case, whether each is still a whole chunk to be split, and how many each text has.
+
+        A chunk of plain characters splits where their kind changes and at every
+        digit. Chunks with other characters or apostrophes stay whole.
+        """
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = texts.buffers()[2]
+        raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        kind = _KIND[raw]
+        first = np.zeros(len(raw), bool)
+        first[bounds[bounds < len(raw)]] = True
+        other = np.flatnonzero(kind == _OTHER)
+        if len(other):
+            space = kind == _SPACE
+            chunk = np.cumsum(first | space, dtype=np.int32)
+            whole = np.zeros(len(raw) + 1, bool)
+            whole[chunk[other]] = True
+            kind[whole[chunk] & ~space] = _OTHER
+        first[1:] |= (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+        begin = np.flatnonzero(first)
+        kinds = kind[begin]
+        low = np.where(kind == _OTHER, raw, _LOWER[raw])
+        ends = pa.py_buffer(np.r_[begin, len(raw)].astype(np.int32))
+        full = kinds != _SPACE
+        segments = pa.Array.from_buffers(pa.binary(), len(begin), [None, ends, pa.py_buffer(low)]).filter(pa.array(full))
+        return segments, kinds[full] == _OTHER, np.diff(np.searchsorted(begin[full], bounds))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and how many each text has."""
-        chunks, per_text, mark = self._chunks(texts.fill_null("").cast(pa.string()))
-        coded = chunks.dictionary_encode()
+        texts, mark = texts.fill_null("").cast(pa.string()), {}
+        if any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
+            mark = {f"\0{s}".encode(): ids for s, ids in self.special.items()}  # as special tokens stand where no text can
+            rows = [[c for k, part in enumerate(self.cut.split(t)) for c in ([f"\0{part}"] if k % 2 else _CHUNKS.findall(part))] for t in texts.to_pylist()]
+            segments, per_text = pa.array([c.encode() for row in rows for c in row], pa.binary()), np.array([len(r) for r in rows])
+            whole = np.ones(len(segments), bool)
+        else:
+            segments, whole, per_text = self._segments(texts)
+        if not len(segments):
+            return np.zeros(0, np.int32), per_text
+        coded = segments.dictionary_encode()
         distinct, place = coded.dictionary, coded.indices.to_numpy()
+        split = np.zeros(len(distinct), bool)
+        split[place[whole]] = True
+        plain, chunks = distinct.filter(pa.array(~split)), distinct.filter(pa.array(split)).to_pylist()
         number: dict[bytes, int] = {}
-        words, ends = [], [0]
-        for chunk in distinct.to_pylist():
+        words, ends = [], []
+        for chunk in chunks:
             if chunk not in mark:
-                words += [number.setdefault(w, len(number)) for w in self._parts(chunk)]
+                words += [number.setdefault(w, len(number)) for w in self._parts(chunk.decode())]
             ends.append(len(words))
-        tokens, ends = self._joined(*self.merged(list(number)), np.array(words), np.array(ends)) if words else (np.zeros(0, np.int32), np.zeros(len(ends), np.int64))
-        for k, chunk in enumerate(distinct.to_pylist() if mark else []):
+        # Plain words come first, each by itself; then the parts of each chunk.
+        n = len(plain)
+        words = np.r_[np.arange(n), np.array(words, np.int64) + n]
+        ends = np.r_[np.arange(n + 1), np.array(ends, np.int64) + n]
+        tokens, ends = self._joined(*self.merged(pa.concat_arrays([plain, pa.array(number, pa.binary())])), words, ends)
+        for k, chunk in enumerate(chunks if mark else [], n):
             if chunk in mark:
                 tokens, ends = np.insert(tokens, ends[k], mark[chunk]), np.where(np.arange(len(ends)) > k, ends + 1, ends)
-        tokens, ends = self._joined(tokens, np.diff(ends), place, np.r_[0, np.cumsum(per_text)])
+        renumbered = np.where(split, n + np.cumsum(split) - 1, np.cumsum(~split) - 1)
+        tokens, ends = self._joined(tokens, np.diff(ends), renumbered[place], np.r_[0, np.cumsum(per_text)])
         return tokens, np.diff(ends)
 
     @staticmethod
