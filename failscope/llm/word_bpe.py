@@ -24,6 +24,8 @@ from failscope.llm.byte_bpe import byte_characters
 
 #: Larger pieces repeat more words, and each is merged once in a piece.
 PIECE_BYTES = 6_000_000
+#: Words whose tokens a process keeps for its next pieces.
+REMEMBERED = 600_000
 #: Marks that end a word and stand together in one pre-token; not the apostrophe.
 _MARKS = string.punctuation.replace("'", "")
 #: White space to the vocabulary's pattern; Python counts U+001C to U+001F too.
@@ -64,7 +66,7 @@ class Ranks:
 class PairMerger:
     """Tokens of texts by merging all new words of a batch together.
 
-    The words are one ragged array of symbols. In each step every word
+    New words are one ragged array of symbols. In each step every word
     applies its own lowest-ranked pair, at all its places; a word without a
     pair left is finished, and its surviving symbols are its tokens.
 
@@ -87,6 +89,25 @@ class PairMerger:
         self.made = np.array([vocab[a + b] for a, b in pairs], np.uint32)
         keys = np.array([vocab[a] * int(self.size) + vocab[b] for a, b in pairs], np.uint64)
         self.ranks = Ranks(keys, np.arange(len(keys), dtype=np.int32))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.tokens, self.counts = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _remembered(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in ``known``, after merging those that are new there."""
+        place = pc.index_in(words, value_set=self.known)
+        new = place.is_null()
+        fresh = words.filter(new)
+        if len(self.known) and len(self.known) + len(fresh) > REMEMBERED:
+            self._forget()
+            return self._remembered(words)
+        place = place.fill_null(0).to_numpy().copy()
+        place[new.to_numpy(zero_copy_only=False)] = np.arange(len(fresh)) + len(self.known)
+        tokens, counts = self.merged(fresh)
+        self.known = pa.concat_arrays([self.known, fresh])
+        self.tokens, self.counts = np.r_[self.tokens, tokens], np.r_[self.counts, counts]
+        return place
 
     def merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words (none empty), one after the other, and how many each word has."""
@@ -192,7 +213,8 @@ class PairMerger:
         n = len(plain)
         words = np.r_[np.arange(n), np.array(words, np.int64) + n]
         ends = np.r_[np.arange(n + 1), np.array(ends, np.int64) + n]
-        tokens, ends = self._joined(*self.merged(pa.concat_arrays([plain, pa.array(number, pa.binary())])), words, ends)
+        known = self._remembered(pa.concat_arrays([plain, pa.array(number, pa.binary())]))
+        tokens, ends = self._joined(self.tokens, self.counts, known[words], ends)
         for k, chunk in enumerate(chunks if mark else [], n):
             if chunk in mark:
                 tokens, ends = np.insert(tokens, ends[k], mark[chunk]), np.where(np.arange(len(ends)) > k, ends + 1, ends)
