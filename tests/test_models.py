@@ -76,3 +76,13 @@ def test_tree_count_watch_ends_at_the_full_forest(spark, sf_dir):
     assert sum(r.chosen for r in rows.values()) == 1
     full = models.validation_auc_by_model(spark, sf_dir).where("model IS NULL").first().auc
     assert abs(rows[100].auc_valid - full) < 1e-9
+
+
+def test_daily_model_alerts_are_the_highest_scores(spark, sf_dir):
+    alerts = {(str(r.dt), r.serial_number, r.model) for r in models.daily_model_alerts(spark, sf_dir).collect()}
+    forest, features, _ = models.saved_forest(spark, sf_dir)
+    days = {}
+    for r in score(forest, models._scoring_matrix(spark, sf_dir, features)).collect():
+        days.setdefault(str(r.dt), []).append((-r.score, r.serial_number, r.model))
+    assert alerts == {(day, *row[1:]) for day, rows in days.items() for row in sorted(rows)[:19]}
+    assert any(len(rows) > 19 for rows in days.values())
