@@ -78,8 +78,11 @@ def leading(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarra
 
 
 def _by_shingle(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort posts by shingle and set, drop repeats; the second array has the ends of the lists."""
-    posts = posts[np.lexsort((posts["set"], posts["shingle"]))]
+    """Sort posts by shingle and set, drop repeats; the second array has the ends of the lists.
+
+    Of repeats, one with the mark ``long`` stays: it stands for other sets too.
+    """
+    posts = posts[np.lexsort((-posts["long"], posts["set"], posts["shingle"]))]
     new = np.r_[True, (posts["shingle"][1:] != posts["shingle"][:-1]) | (posts["set"][1:] != posts["set"][:-1])] if len(posts) else np.zeros(0, bool)
     posts = posts[new]
     return posts, np.flatnonzero(np.r_[posts["shingle"][1:] != posts["shingle"][:-1], True]) + 1 if len(posts) else np.zeros(0, np.int64)

@@ -118,6 +118,14 @@ def test_frequent_shingles_link_in_a_row(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_frequent_shingles_link_across_tasks(monkeypatch):
+    monkeypatch.setattr(near_copies, "LONG_LIST", 3)
+    merged = lambda posts: near_copies._stars(*near_copies._by_shingle(posts))
+    many, few = (merged(np.array([(7, k, 10, 0) for k in sets], near_copies.POST))[0] for sets in (range(1, 9), (1, 20)))
+    for parts in ([many, few], [few, many]):  # set 1 stands for seven others in one of them
+        assert merged(np.concatenate(parts))[1].tolist() == [[1, 20]]
+
+
 def test_weak_secrets_need_a_counterpart():
     token = "q7Rt2LpX9vKd4MzW8nBc3HsY"
     assert credentials.listed(credentials.find_secrets(f"see {token} here")) == ""
