@@ -56,12 +56,21 @@ def interval_join(left: list[Span], right: list[Span], scope: int) -> list[tuple
     return pairs
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``others``, which are sorted."""
+    starts, reach = [s.start for s in others], [0, *accumulate((s.end for s in others), max)]
+    return [s for s in spans if reach[bisect_left(starts, s.end)] <= s.start]
+
+
 def find_secrets(text: str, scope: int = 200) -> list[Span]:
     """All secret spans of a text in code points, by start and then kind.
 
     Assignments, access keys and long hex strings count wherever they stand. A
     random-looking token is reported only with an identifier or an endpoint
-    within ``scope`` characters, and then its identifier is reported too.
+    within ``scope`` characters, and then its identifier is reported too. What
+    it is a part of does not count: a token in an address needs an identifier
+    or an access key, not its own or another address, and one that is the value
+    of an identifier needs an endpoint or an access key.
     """
     spans = []
     for kind, (pattern, group, least) in ALONE.items():
@@ -70,13 +79,13 @@ def find_secrets(text: str, scope: int = 200) -> list[Span]:
                 spans.append(Span(m.start(), m.end(), kind))
     taken = sorted(spans)
     weak = [Span(*m.span(), "secret") for m in _SECRET.finditer(text) if looks_random(m[0])]
-    starts, reach = [s.start for s in taken], [0, *accumulate((s.end for s in taken), max)]
-    weak = [w for w in weak if reach[bisect_left(starts, w.end)] <= w.start]
+    weak = apart(weak, taken)
     if weak:
         names = [Span(*m.span(), "identifier") for m in _IDENTIFIER.finditer(text)]
-        named = interval_join(weak, names, scope)
+        places = [Span(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)]
+        named = interval_join(apart(weak, names), names, scope)
         access = [s for s in taken if s.kind == "access"]
-        placed = interval_join(weak, [Span(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)], scope)
+        placed = interval_join(apart(weak, places), places, scope)
         spans += {part for pair in named for part in pair} | {s for s, _ in [*placed, *interval_join(weak, access, scope)]}
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -136,6 +136,14 @@ def test_weak_secrets_need_a_counterpart():
     assert credentials.masked(text) == 'é password: "abc" [secret]" [secret]'
 
 
+def test_a_part_is_not_its_own_counterpart():
+    page, token = "https://en.wikipedia.org/wiki/Battle_of_Waterloo_1815", "q7Rt2LpX9vKd4MzW8nBc3HsY"
+    for text in (page, f"see {page} and {page}_II", f"client_id = {token}"):
+        assert credentials.find_secrets(text) == [] and credentials.masked(text) == text
+    assert credentials.masked(f"{page} {token}") == f"{page} [secret]"
+    assert credentials.masked(f"user: web-app https://example.org/{token}") == "[secret] https://example.[secret]"
+
+
 def test_nearest_agrees_with_all_products(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(700, 16)).astype(np.float32)
