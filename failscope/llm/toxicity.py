@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from failscope.llm.arrow import pieces, stored, texts_of
+from failscope.llm.arrow import binaries, pieces, stored, texts_of
 
 _WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
-BLOCK = 128
+BLOCK, FREQUENT = 128, 1000
 
 
 def terms_of(word: str) -> list[str]:
@@ -30,97 +32,141 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
+@lru_cache(200_000)
+def _codes(word: str) -> bytes:
+    """64-bit hashes of the terms of a word, one after the other."""
+    return b"".join(blake2b(t.encode(), digest_size=8).digest() for t in terms_of(word))
+
+
+def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all terms of a whole text, and how often each occurs."""
+    words = Counter(_WORDS.findall(text.lower()))
+    parts = [_codes(w) for w in words]
+    terms, at = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_inverse=True)
+    return terms, np.bincount(at, np.repeat(list(words.values()), [len(p) // 8 for p in parts]), len(terms)).astype(np.int32)
+
+
 class Vocabulary:
-    """Terms with their inverse document frequencies, and the vectors they give."""
-
-    def __init__(self, idf: dict[str, float]):
-        self.terms = sorted(idf)
-        self.place = {t: k for k, t in enumerate(self.terms)}
-        self.idf = np.array([idf[t] for t in self.terms])
-        self.seen: dict[str, tuple[int, ...]] = {}
-
-    def vector(self, text: str) -> tuple[tuple[int, int], ...]:
-        """Sorted (term, count) pairs of a whole text."""
-        seen, counts = self.seen, Counter()
-        if len(seen) > 500_000:
-            seen.clear()
-        for word in _WORDS.findall(text.lower()):
-            terms = seen.get(word)
-            if terms is None:
-                terms = seen[word] = tuple(self.place[t] for t in terms_of(word) if t in self.place)
-            if terms:
-                counts.update(terms)
-        return tuple(sorted(counts.items()))
-
-    def weights(self, vector: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and TF-IDF weights of unit length."""
-        terms, counts = np.array(vector).T
-        w = (1 + np.log(counts)) * self.idf[terms]
-        return terms, w / np.sqrt((w * w).sum())
+    """Hashes of terms with their weights, and the vectors they give."""
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}}
+    def __init__(self, weights: dict[str, float] | tuple[np.ndarray, np.ndarray]):
+        if isinstance(weights, dict):
+            weights = np.array([int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little") for t in weights], np.uint64), np.array([*weights.values()])
+        order = np.argsort(weights[0])
+        self.terms, self.weight = (w[order] for w in weights)
+
+    def vector(self, text: str) -> np.ndarray:
+        """Rows of (term, count) of a whole text, by term."""
+        terms, counts = counted(text)
+        at = np.searchsorted(self.terms, terms)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == terms[known]
+        return np.stack([at[known].astype(np.int32), counts[known]], axis=1)
+
+    def weights(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of unit length."""
+        terms, counts = np.array(vector, np.int32).T
+        w = (1 + np.log(counts)) * self.weight[terms]
+        return terms, (w / np.sqrt((w * w).sum())).astype(np.float32)
 
 
 class Examples:
-    """Exact nearest examples by cosine, from an inverted index with block maxima.
+    """Exact nearest examples by cosine over all terms.
 
-    Examples with the same leading term stand together in blocks. For each
-    term the index holds its largest weight in each block, which bounds the
-    cosine of all examples there; blocks that cannot hold a nearer example
-    than those found are skipped.
+    Weights of the most frequent terms form a matrix, those of all others lists
+    by term. Both together give the cosines with all examples in single
+    precision; the nearest are then computed again in double precision.
     """
 
-    def __init__(self, vocabulary: Vocabulary, rows: list[tuple[int, int, tuple[tuple[int, int], ...]]], k: int):
+    def __init__(self, vocabulary: Vocabulary, rows: Iterable[tuple[int, int, np.ndarray]], k: int):
         self.vocabulary, self.k = vocabulary, k
-        empty = [label for _, label, v in rows if not v]
+        coded = [(key, label, np.asarray(v, np.int32).reshape(-1, 2)) for key, label, v in rows]
+        empty = [label for _, label, v in coded if not len(v)]
         self.base = (sum(empty) + 0.1) / (len(empty) + 1)
-        coded = [(key, label, *vocabulary.weights(v)) for key, label, v in rows if v]
-        coded.sort(key=lambda r: (int(r[2][np.argmax(r[3])]), r[0]))
+        coded = sorted((r for r in coded if len(r[2])), key=lambda r: r[0])
         self.keys, self.labels = np.array([r[0] for r in coded], np.int64), np.array([r[1] for r in coded], float)
-        self.rows = [(r[2], r[3]) for r in coded]
+        self.vectors = [r[2] for r in coded]
         self.steps = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
+    def __getstate__(self) -> dict:
+        # Every executor keeps a copy on disk: steps between terms, packed by byte, take a quarter of the room.
+        packed = []
+        for column in (0, 1) if self.vectors else ():
+            values = np.concatenate([v[:, column] for v in self.vectors])
+            values = values if column else np.diff(values, prepend=np.int32(0))
+            packed.append(zlib.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T), 1))
+        kept = {k: v for k, v in self.__dict__.items() if k not in ("index", "rows", "vectors")}
+        return kept | {"packed": packed, "sizes": [len(v) for v in self.vectors]}
+
+    def __setstate__(self, state: dict) -> None:
+        packed, sizes = state.pop("packed"), state.pop("sizes")
+        self.__dict__ |= state
+        columns = [np.ascontiguousarray(np.frombuffer(zlib.decompress(p), np.uint8).reshape(4, -1).T).view(np.int32).ravel() for p in packed]
+        self.vectors = np.split(np.stack([np.cumsum(columns[0], dtype=np.int32), columns[1]], axis=1), np.cumsum(sizes)[:-1]) if packed else []
+
+    @cached_property
+    def rows(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Terms and weights of every example."""
+        return [self.vocabulary.weights(v) for v in self.vectors]
+
     @cached_property
-    def blocks(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        most = np.zeros((len(self.vocabulary.terms), -(-len(self.rows) // BLOCK)), np.float32)
-        blocks = []
-        for b in range(most.shape[1]):
-            part = self.rows[b * BLOCK:(b + 1) * BLOCK]
-            terms = np.unique(np.concatenate([t for t, _ in part]))
-            weights = np.zeros((len(terms), len(part)))
-            for col, (t, w) in enumerate(part):
-                weights[np.searchsorted(terms, t), col] = w
-            most[terms, b] = weights.max(axis=1) * (1 + 1e-6)
-            blocks.append((terms, weights))
-        return most, blocks
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, besides: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, ties to the earlier place; never the one at ``besides``."""
-        most, blocks = self.blocks
-        bound = weights @ most[terms]
-        places, scores = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(scores) == self.k and bound[b] * (1 + 1e-6) < scores[-1]:
-                break
-            own, matrix = blocks[b]
-            at = np.minimum(np.searchsorted(own, terms), len(own) - 1)
-            hit = own[at] == terms
-            cosine = weights[hit] @ matrix[at[hit]]
-            new = np.flatnonzero(cosine > 0)
-            new = new[new + b * BLOCK != besides]
-            places, scores = np.r_[places, new + b * BLOCK], np.r_[scores, cosine[new]]
+    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each term in the matrix or -1, the matrix, and ends, examples and weights of the lists."""
+        size = np.zeros(len(self.vocabulary.terms), np.int64)
+        for terms, _ in self.rows:
+            size[terms] += 1
+        often = np.argsort(-size, kind="stable")[:FREQUENT]
+        column = np.full(len(size), -1, np.int32)
+        column[often] = np.arange(len(often))
+        size[often] = 0
+        ends = np.cumsum(size)
+        free = ends - size
+        matrix = np.zeros((len(often), len(self.rows)), np.float32)
+        owner, weight = np.zeros(size.sum(), np.int32), np.zeros(size.sum(), np.float32)
+        for k, (terms, w) in enumerate(self.rows):
+            at = column[terms]
+            matrix[at[at >= 0], k] = w[at >= 0]
+            rare = terms[at < 0]
+            owner[free[rare]], weight[free[rare]] = k, w[at < 0]
+            free[rare] += 1
+        return column, matrix, np.r_[0, ends], owner, weight
+
+    def nearest_of(self, queries: list[tuple[np.ndarray, np.ndarray]], besides: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, places and cosines of the ``k`` nearest examples, ties to the earlier place; never the one at ``besides``."""
+        column, matrix, ends, owner, weight = self.index
+        dense = np.zeros((len(queries), len(matrix)), np.float32)
+        for row, (terms, w) in zip(dense, queries, strict=True):
+            at = column[terms]
+            row[at[at >= 0]] = w[at >= 0]
+        whole = np.zeros(len(column))
+        for n, (about, (terms, w)) in enumerate(zip(dense @ matrix, queries, strict=True)):
+            rare = column[terms] < 0
+            begin, length = ends[terms[rare]], ends[terms[rare] + 1] - ends[terms[rare]]
+            at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+            about = about + np.bincount(owner[at], np.repeat(w[rare], length) * weight[at], len(about))
+            if besides:
+                about[besides[n]] = 0
+            least = np.partition(about, -self.k)[-self.k] if self.k < len(about) else 0
+            places = np.flatnonzero((about > 0) & (about >= least - 1e-5))
+            whole[terms] = w
+            scores = np.array([whole[t] @ v for t, v in (self.rows[p] for p in places)])
+            whole[terms] = 0
             order = np.lexsort((places, -scores))[:self.k]
-            places, scores = places[order], scores[order]
-        return places, scores
+            yield places[order], scores[order]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return next(self.nearest_of([(terms, weights)]))
 
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples, each counting by its cosine; far from all examples, the share of texts without any term."""
         return float((scores @ self.labels[places] + 0.5 * self.base) / (scores.sum() + 0.5))
 
-    def calibrate(self) -> None:
+    def votes(self, places: list[int]) -> list[float]:
+        """The votes on examples by all others."""
+        return [self.vote(*found) for found in self.nearest_of([self.rows[p] for p in places], places)]
+
+    def calibrate(self, votes: np.ndarray) -> None:
         """Fit a rising step function from the votes on each example by all others to its label."""
-        votes = np.array([self.vote(*self.nearest(*row, besides=k)) for k, row in enumerate(self.rows)])
         order = np.argsort(votes)
         pools: list[list[float]] = []
         for vote, label in zip(votes[order], self.labels[order], strict=True):
@@ -132,65 +178,105 @@ class Examples:
             share = [(label + self.base) / (n + 1) for label, n, _, _ in pools for _ in (0, 1)]
             self.steps = np.array([v for *_, low, high in pools for v in (low, high)]), np.maximum.accumulate(share)
 
-    def score(self, vector: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
-        """Calibrated probability of label 1, and the keys of the three nearest examples."""
-        if not vector or not len(self.keys):
-            return self.base, []
-        places, scores = self.nearest(*self.vocabulary.weights(vector))
-        vote = self.vote(places, scores)
-        # Votes between two steps lie on the line that joins them; a tenth of the raw vote keeps equal steps in order.
-        return 0.9 * float(np.interp(vote, *self.steps)) + 0.1 * vote, self.keys[places[:3]].tolist()
+    def scores(self, texts: list[str]) -> list[tuple[float, list[int]]]:
+        """For each text, the calibrated probability of label 1 and the keys of the three nearest examples."""
+        known, vectors = {}, {t: self.vocabulary.vector(t) for t in dict.fromkeys(texts)}
+        full = [t for t, v in vectors.items() if len(v)] if len(self.keys) else []
+        for k in range(0, len(full), BLOCK):
+            part = full[k:k + BLOCK]
+            for text, (places, scores) in zip(part, self.nearest_of([self.vocabulary.weights(vectors[t]) for t in part]), strict=True):
+                vote = self.vote(places, scores)
+                # Votes between two steps lie on the line that joins them; a tenth of the raw vote keeps equal steps in order.
+                known[text] = 0.9 * float(np.interp(vote, *self.steps)) + 0.1 * vote, self.keys[places[:3]].tolist()
+        return [known.get(t, (self.base, [])) for t in texts]
 
 
-def _term_counts(examples: DataFrame, only: set[str] | None) -> DataFrame:
-    """Number of texts that hold each term, summed within partitions first."""
+def _term_counts(examples: DataFrame) -> pa.Table:
+    """Number of texts and of toxic texts that hold each term, summed within partitions first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in texts_of(batch, "text"):
-                terms = {t for w in set(_WORDS.findall(text.lower())) for t in terms_of(w)}
-                counts.update(terms if only is None else terms & only)
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+        found = [(counted(t)[0], label) for batch in batches for t, label in zip(texts_of(batch, "text"), batch["_label"].to_pylist(), strict=True)]
+        terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in found)]), return_inverse=True)
+        toxic = np.repeat([label for _, label in found], [len(t) for t, _ in found]) if found else None
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms))),
+                                          pa.array(np.bincount(at, toxic, len(terms)).astype(np.int64))], ["term", "n", "toxic"])
+
+    counts = examples.select("text", "_label").mapInArrow(run, "term long, n long, toxic long")
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+
+
+def _document_counts(docs: DataFrame, terms: np.ndarray, text: str) -> np.ndarray:
+    """Number of all texts that hold each of the sorted ``terms``."""
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary((terms, np.zeros(len(terms)))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value.terms), np.int32)
+        for batch in pieces(batches, text):
+            for t in texts_of(batch, text):
+                counts[shared.value.vector(t)[:, 0]] += 1
+        if counts.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), binaries([c.tobytes() for c in np.array_split(counts, 64)])], ["part", "counts"])
 
-    return examples.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in part["counts"].to_pylist())
+        return pa.table({"part": part["part"][:1], "counts": binaries([total.tobytes()])})
+
+    schema = "part int, counts binary"
+    rows = docs.select(text).mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()
+    return np.frombuffer(b"".join(bytes(r.counts) for r in sorted(rows, key=lambda r: r.part)), np.int64)
+
+
+def evidence(n: np.ndarray, toxic: np.ndarray, total: int, total_toxic: int) -> np.ndarray:
+    """Log-likelihood ratio of each term that is more frequent in toxic texts than in others; 0 for all other terms."""
+    due = n * total_toxic / max(1, total)
+    part = lambda seen, due: seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-9))
+    return np.where(toxic > due, np.maximum(2 * (part(toxic, due) + part(n - toxic, n - due)), 0), 0)
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          most_examples: int = 20_000, least_texts: int = 5, least_evidence: float = 25.0, k: int = 15) -> Examples:
-    """Choose examples and terms, and build the index.
+          most_examples: int = 20_000, k: int = 15) -> Examples:
+    """Choose examples, weigh their terms, and build the index.
 
     At most about ``most_examples`` labelled documents become examples, drawn
-    by a hash of their keys. Terms are the words and stems that stand in at
-    least ``least_texts`` toxic examples and are tied to the label by a
-    log-likelihood ratio of ``least_evidence`` or more.
+    by a hash of their keys. All their words and stems are terms. A term weighs
+    its inverse frequency in all of ``docs``, times one plus its evidence for
+    the label, so a few telling words outweigh a long text.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out(F.col(key))).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
     share = min(1.0, most_examples / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
     examples = stored(docs.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key), "toxicity")
-    toxic, clean = examples.where("_label = 1"), examples.where("_label = 0")
-    n_toxic, n_clean = toxic.count(), clean.count()
-    in_toxic = {r.term: r.n for r in _term_counts(toxic, None).where(F.col("n") >= least_texts).collect()}
-    in_clean = {r.term: r.n for r in _term_counts(clean, set(in_toxic)).collect()}
-    total, idf = n_toxic + n_clean, {}
-    for term, a in in_toxic.items():
-        n = a + in_clean.get(term, 0)
-        expected = n * n_toxic / total
-        part = lambda seen, due: seen * np.log(seen / due) if seen else 0.0
-        if a > expected and 2 * (part(a, expected) + part(n - a, n - expected)) >= least_evidence:
-            idf[term] = float(np.log(1 + total / n))
-    vocabulary = Vocabulary(idf)
+    n_toxic, total = examples.where("_label = 1").count(), examples.count()
+    found = _term_counts(examples).sort_by("term")
+    terms, n, toxic = (found[c].to_numpy() for c in ("term", "n", "toxic"))
+    order = np.argsort(terms.view(np.uint64))
+    terms, n, toxic = terms.view(np.uint64)[order], n[order], toxic[order]
+    idf = np.log(1 + docs.count() / _document_counts(docs, terms, text)) if len(terms) else np.zeros(0)
+    vocabulary = Vocabulary((terms, idf * (1 + evidence(n, toxic, total, n_toxic))))
+    context = docs.sparkSession.sparkContext
+    known_terms = context.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [vocabulary.vector(t) for t in texts_of(batch, "text")]
-            pairs = [pa.array([[p[k] for p in v] for v in found], pa.list_(pa.int32())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch[key].cast(pa.int64()), batch["_label"], *pairs], ["key", "label", "terms", "counts"])
+        for batch in pieces(batches, "text"):
+            coded = binaries([known_terms.value.vector(t).tobytes() for t in texts_of(batch, "text")])
+            yield pa.RecordBatch.from_arrays([batch[key].cast(pa.int64()), batch["_label"], coded], ["key", "label", "vector"])
+
+    rows = examples.mapInArrow(vectors, "key long, label int, vector binary").toArrow()
+    model = Examples(vocabulary, ((k_.as_py(), y.as_py(), np.frombuffer(v.as_buffer() or b"", np.int32).reshape(-1, 2)) for k_, y, v in zip(*rows.columns, strict=True)), k)
+    del rows
+    shared = context.broadcast(model)
 
-    rows = examples.mapInArrow(vectors, "key long, label int, terms array<int>, counts array<int>").collect()
-    model = Examples(vocabulary, [(r.key, r.label, tuple(zip(r.terms, r.counts, strict=True))) for r in rows], k)
-    model.calibrate()
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.slice(at, BLOCK)
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(shared.value.votes(part["id"].to_pylist()), pa.float64())], ["id", "vote"])
+
+    if len(model.keys):
+        voted = docs.sparkSession.range(len(model.keys)).mapInArrow(votes, "id long, vote double").toArrow().sort_by("id")
+        model.calibrate(voted["vote"].to_numpy())
+    shared.destroy()
+    known_terms.destroy()
     return model
 
 
@@ -208,7 +294,7 @@ def score_toxicity(docs: DataFrame, model: Examples, key: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in pieces(batches, text):
-            found = [own.score(own.vocabulary.vector(t)) for t in texts_of(batch, text)]
+            found = own.scores(texts_of(batch, text))
             yield pa.RecordBatch.from_arrays([batch[key], pa.array([f[0] for f in found]), pa.array([f[1] for f in found], pa.list_(pa.int64()))], schema.fieldNames())
 
     scored = docs.select(key, text).mapInArrow(run, schema)
@@ -222,6 +308,6 @@ def keep_clean(docs: DataFrame, model: Examples, text: str = "text") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in pieces(batches, text):
-            yield batch.filter(pa.array([own.score(own.vocabulary.vector(t))[0] < 0.5 for t in texts_of(batch, text)]))
+            yield batch.filter(pa.array([score < 0.5 for score, _ in own.scores(texts_of(batch, text))]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -186,6 +186,18 @@ def test_held_out_toxicity_and_language(spark):
     assert found.where("language != lang").count() == 0
 
 
+def test_toxicity_is_learned_from_few_examples(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(90):
+        bad = k % 6 == 0
+        text = [f"w{''.join(rng.choices('abcdefgh', k=2))}" for _ in range(30)] + rng.sample(["grobian", "lump", "schuft", "trottel", "depp", "wicht"], 2 * bad)
+        rows.append((k, " ".join(rng.sample(text, len(text))), int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, docs.select("doc_id", "toxic"))).join(docs, "doc_id")
+    assert scored.where("held_out and toxic = 1").count() > 0 and scored.where("predicted != toxic").count() == 0
+
+
 def test_cosine_search_is_exact():
     rng = np.random.default_rng(1)
     vocabulary = toxicity.Vocabulary({f"t{k:02}": 1 + k / 10 for k in range(40)})
