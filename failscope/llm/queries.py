@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failscope.llm import byte_bpe, credentials, exact_copies, language, near_copies, neighbours, packing, toxicity, url_filter, word_bpe
+from failscope.llm import byte_bpe, credentials, exact_copies, language, near_copies, neighbours, packing, toxicity, url_filter, whitening, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def languages_of_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Where the pieces of every document go in sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json", vocabularies))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
