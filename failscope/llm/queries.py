@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failscope.llm import byte_bpe, credentials, exact_copies, language, near_copies, neighbours, packing, toxicity, url_filter, whitening, word_bpe
+from failscope.llm import byte_bpe, credentials, exact_copies, language, near_copies, neighbours, packing, repeated_passages, toxicity, url_filter, whitening, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,10 @@ def packed_documents(spark: SparkSession, folder: str, vocabularies: str | None
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 16 leading whitened components of every embedding."""
     return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages of 200 bytes that occur elsewhere, and its checksum."""
+    found = repeated_passages.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
