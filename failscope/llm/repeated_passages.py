@@ -239,7 +239,7 @@ def repeated_ranges(texts: DataFrame, length: int, most_known: int = 32_000_000)
     return ranges.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most_broadcast: int = 32_000_000) -> DataFrame:
     """Every text without the bytes that a string of ``length`` bytes covers which also starts elsewhere.
 
     Texts count as UTF-8 bytes; strings never cross texts, may overlap, and may
@@ -258,7 +258,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     long = texts.where(F.octet_length("text") >= length)
     distinct = long.join(copied, "digest", "left").where(F.col("copies").isNull() | F.col("key").eqNullSafe(F.col("holder"))).select("digest", "text")
     ranges = stored(repeated_ranges(distinct, length), "passages")
-    if within(ranges, 200):
+    if (ranges.agg(F.sum(F.size("ranges") * 16 + 64)).first()[0] or 0) <= most_broadcast:
         ranges = F.broadcast(ranges)
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("n_bytes", T.LongType()), T.StructField("removed", span), T.StructField("kept", T.BinaryType())])

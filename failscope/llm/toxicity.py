@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
-from hashlib import blake2b
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from failscope.llm.arrow import binaries, pieces, stored, texts_of
+from failscope.llm.arrow import binaries, pieces
+from failscope.llm.shingles import mixed
 
-_WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
-BLOCK, FREQUENT = 128, 1000
-
-
-def terms_of(word: str) -> list[str]:
-    """A word and its stems; a stem ends in ``*``."""
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
+PIECE, FREQUENT, PER_BLOCK, SAFE = 200_000, 3000, 256, 1e-5
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+_RANDOM = np.random.default_rng(20250301)
+_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_KIND = _RANDOM.integers(1, 2**63, len(STEMS) + 1, dtype=np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def held_out(key: Column) -> Column:
@@ -32,138 +31,168 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
-@lru_cache(200_000)
-def _codes(word: str) -> bytes:
-    """64-bit hashes of the terms of a word, one after the other."""
-    return b"".join(blake2b(t.encode(), digest_size=8).digest() for t in terms_of(word))
+def spread(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All places from each ``begin`` up to its ``end``, one range after the other."""
+    length = end - begin
+    return np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
 
 
-def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of all terms of a whole text, and how often each occurs."""
-    words = Counter(_WORDS.findall(text.lower()))
-    parts = [_codes(w) for w in words]
-    terms, at = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_inverse=True)
-    return terms, np.bincount(at, np.repeat(list(words.values()), [len(p) // 8 for p in parts]), len(terms)).astype(np.int32)
+class Terms(NamedTuple):
+    """Terms of several texts: their distinct hashes, and by text and hash each term's place there and its count."""
 
+    hashes: np.ndarray
+    text: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
 
-class Vocabulary:
-    """Hashes of terms with their weights, and the vectors they give."""
 
-    def __init__(self, weights: dict[str, float] | tuple[np.ndarray, np.ndarray]):
-        if isinstance(weights, dict):
-            weights = np.array([int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little") for t in weights], np.uint64), np.array([*weights.values()])
-        order = np.argsort(weights[0])
-        self.terms, self.weight = (w[order] for w in weights)
+def terms_of(texts: pa.Array) -> Terms:
+    """All words of whole texts, and their stems: their first 4, 5 and 6 bytes.
 
-    def vector(self, text: str) -> np.ndarray:
-        """Rows of (term, count) of a whole text, by term."""
-        terms, counts = counted(text)
-        at = np.searchsorted(self.terms, terms)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == terms[known]
-        return np.stack([at[known].astype(np.int32), counts[known]], axis=1)
-
-    def weights(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of unit length."""
-        terms, counts = np.array(vector, np.int32).T
-        w = (1 + np.log(counts)) * self.weight[terms]
-        return terms, (w / np.sqrt((w * w).sum())).astype(np.float32)
+    Words are runs of letters A-Z and of characters beyond ASCII, in lower case.
+    """
+    lower = pc.utf8_lower(texts.fill_null("")).cast(pa.large_string())
+    ends = np.frombuffer(lower.buffers()[1], np.int64)[lower.offset:lower.offset + len(lower) + 1]
+    raw = np.frombuffer(lower.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    inside = np.r_[False, _LETTER[raw], False]
+    first, after = inside[1:] & ~inside[:-1], ~inside[1:] & inside[:-1]
+    edges = np.unique(ends[1:-1])  # no word goes on in the next text
+    edges = edges[inside[edges] & inside[edges + 1]]
+    first[edges] = after[edges] = True
+    begin, end = np.flatnonzero(first), np.flatnonzero(after)
+    if not len(begin):
+        return Terms(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+    at = spread(begin, end)
+    place = at - np.repeat(begin, end - begin)
+    power = np.multiply.accumulate(np.r_[np.uint64(1), np.full(int(place.max()), _STEP)])
+    sums = np.zeros(len(at) + 1, np.uint64)
+    np.cumsum(_BYTE[raw[at]] * power[place], out=sums[1:])
+    begin_at = np.r_[0, np.cumsum(end - begin)[:-1]]
+    whole, size = sums[begin_at + end - begin] - sums[begin_at], end - begin
+    _, chosen, word = np.unique(whole, return_index=True, return_inverse=True)
+    # Terms are made once for each distinct word; one that is too short for a stem has the word's hash again.
+    kinds = [mixed(whole[chosen] + _KIND[0])]
+    for stem, kind in zip(STEMS, _KIND[1:], strict=True):
+        long = size[chosen] >= stem
+        kinds.append(np.where(long, mixed(sums[np.where(long, begin_at[chosen] + stem, 0)] - sums[begin_at[chosen]] + kind), kinds[0]))
+    hashes, table = np.unique(np.stack(kinds, axis=1), return_inverse=True)
+    table = table.reshape(-1, len(kinds))
+    text = np.searchsorted(ends, begin, "right") - 1
+    real = np.c_[np.ones(len(chosen), bool), table[:, 1:] != table[:, :1]][word]
+    pair, count = np.unique((text[:, None] * len(hashes) + table[word])[real], return_counts=True)
+    return Terms(hashes, pair // len(hashes), pair % len(hashes), count)
+
+
+class Index(NamedTuple):
+    """Inverted lists in blocks of examples, with the largest weight of each block; the most frequent terms as a matrix."""
+
+    column: np.ndarray  # row of each term in the matrix, or -1
+    matrix: np.ndarray
+    lists: np.ndarray  # where the blocks of each term begin in the next three
+    block: np.ndarray
+    peak: np.ndarray
+    begin: np.ndarray  # where each block begins in the last two
+    owner: np.ndarray
+    weight: np.ndarray
 
 
 class Examples:
-    """Exact nearest examples by cosine over all terms.
+    """Exact nearest examples by cosine over all terms, and what their votes mean.
 
-    Weights of the most frequent terms form a matrix, those of all others lists
-    by term. Both together give the cosines with all examples in single
-    precision; the nearest are then computed again in double precision.
+    All is kept in flat arrays: example k has the terms ``term[ends[k]:ends[k + 1]]``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, rows: Iterable[tuple[int, int, np.ndarray]], k: int):
-        self.vocabulary, self.k = vocabulary, k
-        coded = [(key, label, np.asarray(v, np.int32).reshape(-1, 2)) for key, label, v in rows]
-        empty = [label for _, label, v in coded if not len(v)]
-        self.base = (sum(empty) + 0.1) / (len(empty) + 1)
-        coded = sorted((r for r in coded if len(r[2])), key=lambda r: r[0])
-        self.keys, self.labels = np.array([r[0] for r in coded], np.int64), np.array([r[1] for r in coded], float)
-        self.vectors = [r[2] for r in coded]
+    def __init__(self, hashes: np.ndarray, rarity: np.ndarray, keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, term: np.ndarray, count: np.ndarray, k: int):
+        self.hashes, self.rarity, self.k = hashes, rarity, k
+        empty = sizes == 0
+        self.base = float((labels[empty].sum() + 0.1) / (empty.sum() + 1))
+        # Examples with the same frequent words, so mostly of one language, come to lie in the same blocks.
+        often = np.full(len(hashes), 63, np.uint64)
+        often[np.argsort(-np.bincount(term, minlength=len(hashes)), kind="stable")[:62]] = np.arange(len(hashes))[:62]
+        ends = np.r_[0, np.cumsum(sizes)]
+        marks = np.where(often[term] < 63, np.uint64(1) << (np.uint64(62) - np.minimum(often[term], 62)), 0).astype(np.uint64)
+        sums = np.r_[np.uint64(0), np.cumsum(marks, dtype=np.uint64)]
+        order = np.lexsort((keys, sums[ends[1:]] - sums[ends[:-1]]))
+        order = order[sizes[order] > 0]
+        at = spread(ends[order], ends[order + 1])
+        self.keys, self.labels, self.term = keys[order], labels[order].astype(float), term[at].astype(np.int32)
+        self.ends = np.r_[0, np.cumsum(sizes[order])]
+        self.weight = self.weights(self.term, count[at], self.ends)
         self.steps = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def __getstate__(self) -> dict:
-        # Every executor keeps a copy on disk: steps between terms, packed by byte, take a quarter of the room.
-        packed = []
-        for column in (0, 1) if self.vectors else ():
-            values = np.concatenate([v[:, column] for v in self.vectors])
-            values = values if column else np.diff(values, prepend=np.int32(0))
-            packed.append(zlib.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T), 1))
-        kept = {k: v for k, v in self.__dict__.items() if k not in ("index", "rows", "vectors")}
-        return kept | {"packed": packed, "sizes": [len(v) for v in self.vectors]}
-
-    def __setstate__(self, state: dict) -> None:
-        packed, sizes = state.pop("packed"), state.pop("sizes")
-        self.__dict__ |= state
-        columns = [np.ascontiguousarray(np.frombuffer(zlib.decompress(p), np.uint8).reshape(4, -1).T).view(np.int32).ravel() for p in packed]
-        self.vectors = np.split(np.stack([np.cumsum(columns[0], dtype=np.int32), columns[1]], axis=1), np.cumsum(sizes)[:-1]) if packed else []
+        return {name: value for name, value in self.__dict__.items() if name != "index"}
 
-    @cached_property
-    def rows(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Terms and weights of every example."""
-        return [self.vocabulary.weights(v) for v in self.vectors]
+    def weights(self, term: np.ndarray, count: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Weights of terms, of unit length for each text."""
+        w = (1 + np.log(count)) * self.rarity[term]
+        length = np.sqrt(np.add.reduceat(w * w, ends[:-1])) if len(w) else w
+        return (w / np.repeat(length, np.diff(ends))).astype(np.float32)
 
     @cached_property
-    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Place of each term in the matrix or -1, the matrix, and ends, examples and weights of the lists."""
-        size = np.zeros(len(self.vocabulary.terms), np.int64)
-        for terms, _ in self.rows:
-            size[terms] += 1
-        often = np.argsort(-size, kind="stable")[:FREQUENT]
-        column = np.full(len(size), -1, np.int32)
+    def index(self) -> Index:
+        n = len(self.keys)
+        owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.ends))
+        often = np.argsort(-np.bincount(self.term, minlength=len(self.hashes)), kind="stable")[:FREQUENT]
+        column = np.full(len(self.hashes), -1, np.int32)
         column[often] = np.arange(len(often))
-        size[often] = 0
-        ends = np.cumsum(size)
-        free = ends - size
-        matrix = np.zeros((len(often), len(self.rows)), np.float32)
-        owner, weight = np.zeros(size.sum(), np.int32), np.zeros(size.sum(), np.float32)
-        for k, (terms, w) in enumerate(self.rows):
-            at = column[terms]
-            matrix[at[at >= 0], k] = w[at >= 0]
-            rare = terms[at < 0]
-            owner[free[rare]], weight[free[rare]] = k, w[at < 0]
-            free[rare] += 1
-        return column, matrix, np.r_[0, ends], owner, weight
-
-    def nearest_of(self, queries: list[tuple[np.ndarray, np.ndarray]], besides: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, places and cosines of the ``k`` nearest examples, ties to the earlier place; never the one at ``besides``."""
-        column, matrix, ends, owner, weight = self.index
-        dense = np.zeros((len(queries), len(matrix)), np.float32)
+        dense = column[self.term] >= 0
+        matrix = np.zeros((len(often), n), np.float32)
+        matrix[column[self.term[dense]], owner[dense]] = self.weight[dense]
+        order = np.argsort(self.term, kind="stable")
+        order = order[~dense[order]]
+        term, owner, weight = self.term[order], owner[order], self.weight[order]
+        begin = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (owner[1:] // PER_BLOCK != owner[:-1] // PER_BLOCK)]) if len(term) else np.zeros(0, np.int64)
+        peak = np.maximum.reduceat(weight, begin) if len(term) else weight
+        return Index(column, matrix, np.searchsorted(term[begin], np.arange(len(self.hashes) + 1)), owner[begin] // PER_BLOCK, peak, np.r_[begin, len(term)], owner, weight)
+
+    def nearest_of(self, queries: list[tuple[np.ndarray, np.ndarray]], besides: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, places and cosines of the ``k`` nearest examples, ties to the earlier place; never the one at ``besides``.
+
+        The matrix gives every example a first sum. A block whose best sum and
+        largest further weights don't reach the k-th best is passed over. The
+        nearest are computed again in double precision.
+        """
+        ix, n = self.index, len(self.keys)
+        dense = np.zeros((len(queries), len(ix.matrix)), np.float32)
         for row, (terms, w) in zip(dense, queries, strict=True):
-            at = column[terms]
+            at = ix.column[terms]
             row[at[at >= 0]] = w[at >= 0]
-        whole = np.zeros(len(column))
-        for n, (about, (terms, w)) in enumerate(zip(dense @ matrix, queries, strict=True)):
-            rare = column[terms] < 0
-            begin, length = ends[terms[rare]], ends[terms[rare] + 1] - ends[terms[rare]]
-            at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
-            about = about + np.bincount(owner[at], np.repeat(w[rare], length) * weight[at], len(about))
-            if besides:
-                about[besides[n]] = 0
-            least = np.partition(about, -self.k)[-self.k] if self.k < len(about) else 0
-            places = np.flatnonzero((about > 0) & (about >= least - 1e-5))
+        sums = dense @ ix.matrix
+        if besides is not None:
+            sums[np.arange(len(queries)), besides] = -4
+        blocks = np.arange(0, n, PER_BLOCK)
+        best = np.maximum.reduceat(sums, blocks, axis=1)
+        kth = lambda about: np.partition(about, -self.k)[-self.k] if self.k < n else -1.0
+        whole = np.zeros(len(self.hashes))
+        for about, top, (terms, w) in zip(sums, best, queries, strict=True):
+            rare = ix.column[terms] < 0
+            begin, end = ix.lists[terms[rare]], ix.lists[terms[rare] + 1]
+            lists, share = spread(begin, end), np.repeat(w[rare], end - begin)
+            reach = top + np.bincount(ix.block[lists], share * ix.peak[lists], len(blocks))
+            due = (reach >= kth(about) - SAFE)[ix.block[lists]]
+            lists, share = lists[due], share[due]
+            begin, end = ix.begin[lists], ix.begin[lists + 1]
+            at = spread(begin, end)
+            about = about + np.bincount(ix.owner[at], np.repeat(share, end - begin) * ix.weight[at], n)
+            places = np.flatnonzero((about > 0) & (about >= kth(about) - SAFE))
             whole[terms] = w
-            scores = np.array([whole[t] @ v for t, v in (self.rows[p] for p in places)])
+            begin, end = self.ends[places], self.ends[places + 1]
+            at = spread(begin, end)
+            scores = np.add.reduceat(whole[self.term[at]] * self.weight[at], np.r_[0, np.cumsum(end - begin)[:-1]]) if len(places) else np.zeros(0)
             whole[terms] = 0
             order = np.lexsort((places, -scores))[:self.k]
             yield places[order], scores[order]
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return next(self.nearest_of([(terms, weights)]))
-
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples, each counting by its cosine; far from all examples, the share of texts without any term."""
         return float((scores @ self.labels[places] + 0.5 * self.base) / (scores.sum() + 0.5))
 
-    def votes(self, places: list[int]) -> list[float]:
+    def votes(self, places: np.ndarray) -> list[float]:
         """The votes on examples by all others."""
-        return [self.vote(*found) for found in self.nearest_of([self.rows[p] for p in places], places)]
+        queries = [(self.term[a:b], self.weight[a:b]) for a, b in zip(self.ends[places], self.ends[places + 1], strict=True)]
+        return [self.vote(*found) for found in self.nearest_of(queries, places)]
 
     def calibrate(self, votes: np.ndarray) -> None:
         """Fit a rising step function from the votes on each example by all others to its label."""
@@ -178,105 +207,83 @@ class Examples:
             share = [(label + self.base) / (n + 1) for label, n, _, _ in pools for _ in (0, 1)]
             self.steps = np.array([v for *_, low, high in pools for v in (low, high)]), np.maximum.accumulate(share)
 
-    def scores(self, texts: list[str]) -> list[tuple[float, list[int]]]:
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """For each text, the calibrated probability of label 1 and the keys of the three nearest examples."""
-        known, vectors = {}, {t: self.vocabulary.vector(t) for t in dict.fromkeys(texts)}
-        full = [t for t, v in vectors.items() if len(v)] if len(self.keys) else []
-        for k in range(0, len(full), BLOCK):
-            part = full[k:k + BLOCK]
-            for text, (places, scores) in zip(part, self.nearest_of([self.vocabulary.weights(vectors[t]) for t in part]), strict=True):
-                vote = self.vote(places, scores)
-                # Votes between two steps lie on the line that joins them; a tenth of the raw vote keeps equal steps in order.
-                known[text] = 0.9 * float(np.interp(vote, *self.steps)) + 0.1 * vote, self.keys[places[:3]].tolist()
-        return [known.get(t, (self.base, [])) for t in texts]
-
-
-def _term_counts(examples: DataFrame) -> pa.Table:
-    """Number of texts and of toxic texts that hold each term, summed within partitions first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(counted(t)[0], label) for batch in batches for t, label in zip(texts_of(batch, "text"), batch["_label"].to_pylist(), strict=True)]
-        terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in found)]), return_inverse=True)
-        toxic = np.repeat([label for _, label in found], [len(t) for t, _ in found]) if found else None
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms))),
-                                          pa.array(np.bincount(at, toxic, len(terms)).astype(np.int64))], ["term", "n", "toxic"])
-
-    counts = examples.select("text", "_label").mapInArrow(run, "term long, n long, toxic long")
-    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
-
-
-def _document_counts(docs: DataFrame, terms: np.ndarray, text: str) -> np.ndarray:
-    """Number of all texts that hold each of the sorted ``terms``."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary((terms, np.zeros(len(terms)))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.terms), np.int32)
-        for batch in pieces(batches, text):
-            for t in texts_of(batch, text):
-                counts[shared.value.vector(t)[:, 0]] += 1
-        if counts.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), binaries([c.tobytes() for c in np.array_split(counts, 64)])], ["part", "counts"])
-
-    def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in part["counts"].to_pylist())
-        return pa.table({"part": part["part"][:1], "counts": binaries([total.tobytes()])})
-
-    schema = "part int, counts binary"
-    rows = docs.select(text).mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()
-    return np.frombuffer(b"".join(bytes(r.counts) for r in sorted(rows, key=lambda r: r.part)), np.int64)
-
-
-def evidence(n: np.ndarray, toxic: np.ndarray, total: int, total_toxic: int) -> np.ndarray:
+        score, evidence = np.full(len(texts), self.base), [[] for _ in range(len(texts))]
+        found = terms_of(texts)
+        at = np.searchsorted(self.hashes, found.hashes)
+        at[at == len(self.hashes)] = 0
+        known = self.hashes[at] == found.hashes if len(self.keys) else np.zeros(len(at), bool)
+        held = known[found.term]
+        text, term, count = found.text[held], at[found.term[held]], found.count[held]
+        rows, begin = np.unique(text, return_index=True)
+        ends = np.r_[begin, len(text)]
+        w = self.weights(term, count, ends) if len(rows) else None
+        queries = [(term[a:b], w[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        for row, (places, cosines) in zip(rows, self.nearest_of(queries) if queries else (), strict=True):
+            vote = self.vote(places, cosines)
+            # Votes between two steps lie on the line that joins them; a tenth of the raw vote keeps equal steps in order.
+            score[row], evidence[row] = 0.9 * np.interp(vote, *self.steps) + 0.1 * vote, self.keys[places[:3]].tolist()
+        return score, evidence
+
+
+def telling(n: np.ndarray, toxic: np.ndarray, total: int, total_toxic: int) -> np.ndarray:
     """Log-likelihood ratio of each term that is more frequent in toxic texts than in others; 0 for all other terms."""
     due = n * total_toxic / max(1, total)
     part = lambda seen, due: seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-9))
     return np.where(toxic > due, np.maximum(2 * (part(toxic, due) + part(n - toxic, n - due)), 0), 0)
 
 
-def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          most_examples: int = 20_000, k: int = 15) -> Examples:
-    """Choose examples, weigh their terms, and build the index.
+def fitted(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, counts: np.ndarray, k: int) -> Examples:
+    """Examples from the hashes and counts of all their terms, one text after the other."""
+    distinct, term = np.unique(hashes, return_inverse=True)
+    n = np.bincount(term, minlength=len(distinct))
+    toxic = np.bincount(term, np.repeat(labels, sizes), len(distinct)) if len(term) else n
+    rarity = np.log(1 + len(keys) / np.maximum(n, 1)) * (1 + telling(n, toxic, len(keys), int(labels.sum())))
+    return Examples(distinct, rarity, keys, labels, sizes, term, counts, k)
 
-    At most about ``most_examples`` labelled documents become examples, drawn
-    by a hash of their keys. All their words and stems are terms. A term weighs
-    its inverse frequency in all of ``docs``, times one plus its evidence for
-    the label, so a few telling words outweigh a long text.
-    """
-    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col(key))).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
-    share = min(1.0, most_examples / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
-    examples = stored(docs.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key), "toxicity")
-    n_toxic, total = examples.where("_label = 1").count(), examples.count()
-    found = _term_counts(examples).sort_by("term")
-    terms, n, toxic = (found[c].to_numpy() for c in ("term", "n", "toxic"))
-    order = np.argsort(terms.view(np.uint64))
-    terms, n, toxic = terms.view(np.uint64)[order], n[order], toxic[order]
-    idf = np.log(1 + docs.count() / _document_counts(docs, terms, text)) if len(terms) else np.zeros(0)
-    vocabulary = Vocabulary((terms, idf * (1 + evidence(n, toxic, total, n_toxic))))
-    context = docs.sparkSession.sparkContext
-    known_terms = context.broadcast(vocabulary)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            coded = binaries([known_terms.value.vector(t).tobytes() for t in texts_of(batch, "text")])
-            yield pa.RecordBatch.from_arrays([batch[key].cast(pa.int64()), batch["_label"], coded], ["key", "label", "vector"])
-
-    rows = examples.mapInArrow(vectors, "key long, label int, vector binary").toArrow()
-    model = Examples(vocabulary, ((k_.as_py(), y.as_py(), np.frombuffer(v.as_buffer() or b"", np.int32).reshape(-1, 2)) for k_, y, v in zip(*rows.columns, strict=True)), k)
-    del rows
-    shared = context.broadcast(model)
-
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(shared.value.votes(part["id"].to_pylist()), pa.float64())], ["id", "vote"])
 
+def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+          most_examples: int = 4_000, most_bytes: int = 24_000_000, k: int = 15) -> Examples:
+    """Choose examples, weigh their terms, and calibrate their votes.
+
+    Labelled documents become examples, drawn by a hash of their keys so that
+    there are about ``most_examples`` with ``most_bytes`` of text at most. All
+    their words and stems are terms. A term weighs its inverse frequency among
+    the examples, times one plus its evidence for the label, so a few telling
+    words outweigh a long text. A document with several labels has the largest;
+    null labels don't count. Without examples every text scores alike.
+    """
+    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col(key))).groupBy(key).agg(F.max(label).cast("int").alias("label"))
+    labelled = docs.select(key, F.col(text).alias("text")).join(known, key)
+    size = labelled.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    share = min(1.0, most_examples / max(1, size.n), most_bytes / max(1, size.bytes or 0))
+    drawn = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", PIECE):
+            found = terms_of(piece["text"])
+            ends = np.searchsorted(found.text, np.arange(len(piece) + 1))
+            columns = [binaries([v[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]) for v in (found.hashes[found.term], found.count.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([piece[key].cast(pa.int64()), piece["label"], *columns], ["key", "label", "hashes", "counts"])
+
+    rows = drawn.mapInArrow(terms, "key long, label int, hashes binary, counts binary").toArrow().sort_by("key")
+    hashes, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("hashes", np.uint64), ("counts", np.int32)))
+    sizes = pc.binary_length(rows["counts"]).to_numpy() // 4
+    model = fitted(rows["key"].to_numpy(), rows["label"].to_numpy(), sizes.astype(np.int64), hashes, counts, k)
+    del rows, hashes, counts
     if len(model.keys):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), 64):
+                    part = batch.slice(at, 64)
+                    yield pa.RecordBatch.from_arrays([part["id"], pa.array(shared.value.votes(part["id"].to_numpy()), pa.float64())], ["id", "vote"])
+
         voted = docs.sparkSession.range(len(model.keys)).mapInArrow(votes, "id long, vote double").toArrow().sort_by("id")
         model.calibrate(voted["vote"].to_numpy())
-    shared.destroy()
-    known_terms.destroy()
+        shared.destroy()
     return model
 
 
@@ -286,16 +293,16 @@ def score_toxicity(docs: DataFrame, model: Examples, key: str = "doc_id", text:
     Returns ``key``, ``held_out``, ``score`` (probability of label 1),
     ``predicted`` (1 from 0.5 on) and ``evidence``, the keys of the nearest
     examples. Null and empty texts, and those without any known term, get the
-    share of toxic examples among such texts. Repeated rows score alike.
+    share of toxic examples among such texts. Repeated rows score alike. An
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([docs.schema[key], T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in pieces(batches, text):
-            found = own.scores(texts_of(batch, text))
-            yield pa.RecordBatch.from_arrays([batch[key], pa.array([f[0] for f in found]), pa.array([f[1] for f in found], pa.list_(pa.int64()))], schema.fieldNames())
+        for piece in pieces(batches, text, PIECE):
+            score, evidence = shared.value.scores(piece[text])
+            yield pa.RecordBatch.from_arrays([piece[key], pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], schema.fieldNames())
 
     scored = docs.select(key, text).mapInArrow(run, schema)
     return scored.select(key, held_out(F.col(key)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
@@ -306,8 +313,7 @@ def keep_clean(docs: DataFrame, model: Examples, text: str = "text") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in pieces(batches, text):
-            yield batch.filter(pa.array([score < 0.5 for score, _ in own.scores(texts_of(batch, text))]))
+        for piece in pieces(batches, text, PIECE):
+            yield piece.filter(pa.array(shared.value.scores(piece[text])[0] < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -198,17 +199,30 @@ def test_toxicity_is_learned_from_few_examples(spark):
     assert scored.where("held_out and toxic = 1").count() > 0 and scored.where("predicted != toxic").count() == 0
 
 
-def test_cosine_search_is_exact():
+@pytest.mark.parametrize("frequent", [0, 12, 3000])
+def test_cosine_search_is_exact(monkeypatch, frequent):
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)  # the rest are in lists by block
+    monkeypatch.setattr(toxicity, "PER_BLOCK", 16)
     rng = np.random.default_rng(1)
-    vocabulary = toxicity.Vocabulary({f"t{k:02}": 1 + k / 10 for k in range(40)})
-    rows = [(k, k % 2, tuple((int(t), int(rng.integers(1, 4))) for t in np.unique(rng.integers(0, 40, 5)))) for k in range(900)]
-    index = toxicity.Examples(vocabulary, rows, k=10)
-    full = np.zeros((900, 40))
-    for k, (terms, weights) in enumerate(index.rows):
-        full[k, terms] = weights
-    for k in range(0, 900, 50):
-        _, scores = index.nearest(*index.rows[k])
-        assert np.allclose(scores, np.sort(full @ full[k])[::-1][:10])
+    texts = [np.unique(rng.integers(0, 40, rng.integers(0, 9)) + rng.choice([0, 60])) for _ in range(900)]
+    sizes = np.array([len(t) for t in texts])
+    index = toxicity.Examples(np.arange(100, dtype=np.uint64), 1 + np.arange(100) / 10, np.arange(900), np.arange(900) % 2, sizes,
+                              np.concatenate(texts), rng.integers(1, 4, sizes.sum()), k=10)
+    assert sorted(index.keys) == np.flatnonzero(sizes).tolist()
+    full = np.zeros((len(index.keys), 100))
+    full[np.repeat(np.arange(len(full)), np.diff(index.ends)), index.term] = index.weight
+    queries = [(np.flatnonzero(row), row[row > 0].astype(np.float32)) for row in full[::50]]
+    for row, (places, scores) in zip(full[::50], index.nearest_of(queries), strict=True):
+        assert np.allclose(scores, np.sort(full @ row)[::-1][:10]) and np.allclose(full[places] @ row, scores)
+
+
+def test_terms_of_whole_texts():
+    texts = ["Grobian, grob GROBIAN!", None, "", "été 12 a_b", "grobian"]
+    found = toxicity.terms_of(pa.array(texts))
+    counts = [sorted(found.count[found.text == k].tolist()) for k in range(len(texts))]
+    assert counts == [[1, 2, 2, 2, 3], [], [], [1] * 5, [1] * 4]  # grob, its stem, and the word grobian with three
+    shared = set(found.hashes[found.term[found.text == 4]]) - set(found.hashes[found.term[found.text == 0]])
+    assert not shared
 
 
 def test_empty_tables_give_empty_results(docs, spark):
