@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from failscope.llm.arrow import binaries, pieces
 from failscope.llm.shingles import mixed
 
-STEMS = (4, 5, 6)
+STEMS = (4, 6)
 PIECE, FREQUENT, PER_BLOCK, SAFE = 200_000, 3000, 256, 1e-5
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -47,7 +47,7 @@ class Terms(NamedTuple):
 
 
 def terms_of(texts: pa.Array) -> Terms:
-    """All words of whole texts, and their stems: their first 4, 5 and 6 bytes.
+    """All words of whole texts, and their stems: their first 4 and 6 bytes.
 
     Words are runs of letters A-Z and of characters beyond ASCII, in lower case.
     """
@@ -133,7 +133,7 @@ class Examples:
     @cached_property
     def index(self) -> Index:
         n = len(self.keys)
-        owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.ends))
+        owner = np.repeat(np.arange(n), np.diff(self.ends))
         often = np.argsort(-np.bincount(self.term, minlength=len(self.hashes)), kind="stable")[:FREQUENT]
         column = np.full(len(self.hashes), -1, np.int32)
         column[often] = np.arange(len(often))
@@ -142,7 +142,7 @@ class Examples:
         matrix[column[self.term[dense]], owner[dense]] = self.weight[dense]
         order = np.argsort(self.term, kind="stable")
         order = order[~dense[order]]
-        term, owner, weight = self.term[order], owner[order], self.weight[order]
+        term, owner, weight = self.term[order], owner[order], self.weight[order].astype(float)
         begin = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (owner[1:] // PER_BLOCK != owner[:-1] // PER_BLOCK)]) if len(term) else np.zeros(0, np.int64)
         peak = np.maximum.reduceat(weight, begin) if len(term) else weight
         return Index(column, matrix, np.searchsorted(term[begin], np.arange(len(self.hashes) + 1)), owner[begin] // PER_BLOCK, peak, np.r_[begin, len(term)], owner, weight)
@@ -151,8 +151,7 @@ class Examples:
         """For each query, places and cosines of the ``k`` nearest examples, ties to the earlier place; never the one at ``besides``.
 
         The matrix gives every example a first sum. A block whose best sum and
-        largest further weights don't reach the k-th best is passed over. The
-        nearest are computed again in double precision.
+        largest further weights don't reach the k-th best is passed over.
         """
         ix, n = self.index, len(self.keys)
         dense = np.zeros((len(queries), len(ix.matrix)), np.float32)
@@ -165,7 +164,6 @@ class Examples:
         blocks = np.arange(0, n, PER_BLOCK)
         best = np.maximum.reduceat(sums, blocks, axis=1)
         kth = lambda about: np.partition(about, -self.k)[-self.k] if self.k < n else -1.0
-        whole = np.zeros(len(self.hashes))
         for about, top, (terms, w) in zip(sums, best, queries, strict=True):
             rare = ix.column[terms] < 0
             begin, end = ix.lists[terms[rare]], ix.lists[terms[rare] + 1]
@@ -176,14 +174,9 @@ class Examples:
             begin, end = ix.begin[lists], ix.begin[lists + 1]
             at = spread(begin, end)
             about = about + np.bincount(ix.owner[at], np.repeat(share, end - begin) * ix.weight[at], n)
-            places = np.flatnonzero((about > 0) & (about >= kth(about) - SAFE))
-            whole[terms] = w
-            begin, end = self.ends[places], self.ends[places + 1]
-            at = spread(begin, end)
-            scores = np.add.reduceat(whole[self.term[at]] * self.weight[at], np.r_[0, np.cumsum(end - begin)[:-1]]) if len(places) else np.zeros(0)
-            whole[terms] = 0
-            order = np.lexsort((places, -scores))[:self.k]
-            yield places[order], scores[order]
+            places = np.flatnonzero((about > 0) & (about >= kth(about)))
+            order = np.lexsort((places, -about[places]))[:self.k]
+            yield places[order], about[places[order]]
 
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples, each counting by its cosine; far from all examples, the share of texts without any term."""
@@ -255,10 +248,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     null labels don't count. Without examples every text scores alike.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out(F.col(key))).groupBy(key).agg(F.max(label).cast("int").alias("label"))
-    labelled = docs.select(key, F.col(text).alias("text")).join(known, key)
-    size = labelled.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    sizes = docs.select(key, F.octet_length(text).alias("bytes")).join(known, key)
+    size = sizes.agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).first()
     share = min(1.0, most_examples / max(1, size.n), most_bytes / max(1, size.bytes or 0))
-    drawn = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE):

@@ -220,7 +220,7 @@ def test_terms_of_whole_texts():
     texts = ["Grobian, grob GROBIAN!", None, "", "été 12 a_b", "grobian"]
     found = toxicity.terms_of(pa.array(texts))
     counts = [sorted(found.count[found.text == k].tolist()) for k in range(len(texts))]
-    assert counts == [[1, 2, 2, 2, 3], [], [], [1] * 5, [1] * 4]  # grob, its stem, and the word grobian with three
+    assert counts == [[1, 2, 2, 3], [], [], [1] * 4, [1] * 3]  # grob, and the word grobian with two stems, one of them shared
     shared = set(found.hashes[found.term[found.text == 4]]) - set(found.hashes[found.term[found.text == 0]])
     assert not shared
 
