@@ -146,18 +146,18 @@ def _split_panel(spark: SparkSession, data_dir: str, splits, metrics) -> DataFra
 
 
 def change_rate_training_set(spark: SparkSession, data_dir: str, splits=SPLITS, gap_rows: int = GAP_ROWS,
-                             horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                             horizon_days: int = HORIZON_DAYS, faults: DataFrame | None = None) -> DataFrame:
     """The change-rate training and validation tables.
 
     Change features per split (lags restart at a split boundary, as each
     split is processed on its own), usage ratios, 30-day labels (one row per
     fault), then for training only negative thinning and the fault-type
     filter; model inputs missing are -1. The split is part of the window key,
-    so both splits cost one shuffle.
+    so both splits cost one shuffle. ``faults`` defaults to the whole fault log.
     """
     p = _split_panel(spark, data_dir, splits, USABLE)
     ch = usage_ratios(change_op(p, USABLE, spec=SPLIT_SPEC, carry=[]))
-    lab = label_op(ch, common.faults(spark, data_dir), horizon_days)
+    lab = label_op(ch, common.faults(spark, data_dir) if faults is None else faults, horizon_days)
     train = F.col("split") == "train"
     rows = filter_types(gap_op(lab, gap_rows, where=train), where=train)
     feats = [c for c in ch.columns if c not in ("serial_number", "model", "split", "dt")]
