@@ -15,17 +15,18 @@ from failscope.operators.labels import fill_missing, label_horizon
 from failscope.operators.windows import delta_ratio as delta_ratio_op
 from failscope.plans import common
 from failscope.plans.ingest import _first_seen_rows, _first_seen_sql
-from failscope.operators.aggregates import first_seen
+from failscope.operators.aggregates import column_profile, first_seen
 from failscope.plans.sqlparts import (
     FAULTS_SQL, clean_feed_sql, clean_panel_sql, unified_sql, with_ctes,
 )
 from failscope.presets import (
-    ATTRIBUTES, CALENDAR, DEVIATION_METRICS, DROPPED, LOOKBACK_DAYS, MONTH_WINDOW, TRAILING_AGGS,
+    ATTRIBUTES, CALENDAR, DEVIATION_METRICS, LOOKBACK_DAYS, MONTH_WINDOW, NOT_INPUTS, TRAILING_AGGS,
     TRAILING_WINDOWS, USABLE,
 )
 from failscope.session import checkpointed, run_folder
 from failscope.sources.files import write_by_day
 from failscope.sources.tables import read_keyed, replace_keys, write_keyed
+from failscope.sources.telemetry import table_path
 
 K = ["serial_number", "model"]
 USAGE_INPUTS = ["smart_5raw", "smart_9raw", "smart_12raw", "smart_197raw", "smart_198raw",
@@ -97,16 +98,16 @@ DELTA_RATIO_SQL = _delta_sql()
 
 
 # ------------------------------------------------------ trailing-window table
-def history_columns(hist: DataFrame, absolute: bool = False) -> DataFrame:
-    """Trailing statistics and deviations of the preset metrics."""
-    return history_features(hist, TRAILING_AGGS, DEVIATION_METRICS, HISTORY_BASE, absolute=absolute)
+def history_columns(hist: DataFrame, absolute: bool = False, base: Sequence[str] = HISTORY_BASE) -> DataFrame:
+    """Trailing statistics and deviations of the preset metrics, after the ``base`` metrics themselves."""
+    return history_features(hist, TRAILING_AGGS, DEVIATION_METRICS, base, absolute=absolute)
 
 
 def history_rows(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date,
-                 absolute: bool = False) -> DataFrame:
+                 absolute: bool = False, base: Sequence[str] = HISTORY_BASE) -> DataFrame:
     """Unlabelled trailing-window features of every log disk-day in ``[start, end]``."""
-    p = common.panel(spark, data_dir, start - _dt.timedelta(days=MONTH_WINDOW), end, attributes=HISTORY_BASE)
-    return history_columns(p, absolute).where(F.col("dt").between(start, end))
+    p = common.panel(spark, data_dir, start - _dt.timedelta(days=MONTH_WINDOW), end, attributes=base)
+    return history_columns(p, absolute, base).where(F.col("dt").between(start, end))
 
 
 def history_feature_table(spark: SparkSession, data_dir: str, start: _dt.date = CALENDAR.history_start,
@@ -127,7 +128,7 @@ def history_feature_table(spark: SparkSession, data_dir: str, start: _dt.date =
     return stored.select(*labelled.columns)
 
 
-def _trailing_sql(src: str, absolute: bool = False) -> str:
+def _trailing_sql(src: str, absolute: bool = False, metrics: Sequence[str] = HISTORY_BASE) -> str:
     w = "PARTITION BY serial_number, model ORDER BY dn"
     fn = {"mean": "avg", "max": "max"}
     cols = []
@@ -147,7 +148,7 @@ def _trailing_sql(src: str, absolute: bool = False) -> str:
             if absolute and name in ("1_days_diff", "5_days_diff", "15_days_diff", "recent_month_diff"):
                 e = f"abs({e})"
             devs.append(f"{e} AS {c}_{name}")
-    base = ", ".join(HISTORY_BASE)
+    base = ", ".join(metrics)
     return (f"s AS (SELECT serial_number, model, dt, {base}, {', '.join(cols)} FROM "
             f"(SELECT *, datediff('day', DATE '1970-01-01', dt) AS dn FROM {src})), "
             f"t AS (SELECT *, {', '.join(devs)} FROM s)")
@@ -285,33 +286,63 @@ FROM panel GROUP BY ALL"""
 
 
 # ------------------------------------------------------- feature selection
-def feature_names_by_rule(columns: Sequence[str]) -> list[tuple[int, str, str]]:
-    """Preliminary model inputs chosen by name: base metrics (not of
-    attribute 1, plus ``time_to_first``), deviations (not of attribute 1),
-    then every trailing mean; table order within a group."""
-    cand = [c for c in columns if "smart" in c and c not in DROPPED] + ["time_to_first"]
-    base = [c for c in cand if not any(s in c for s in ("normalized_", "raw_", "smart_1_", "smart_1raw"))]
-    diff = [c for c in cand if "diff" in c and "smart_1_" not in c]
-    mean = [c for c in cand if "mean" in c]
-    out, pos = [], 1
-    for group, names in (("base", base), ("diff", diff), ("mean", mean)):
-        for n in names:
-            out.append((pos, n, group))
-            pos += 1
-    return out
+def feature_names_by_rule(reported: Sequence[str]) -> list[tuple[int, str, str]]:
+    """Inputs of the trailing-window classifier: every reported attribute but
+    the raw duplicates, disk age, then deviations and trailing means."""
+    base = [c for c in reported if c not in NOT_INPUTS] + ["time_to_first"]
+    diff = [f"{c}_{n}_diff" for c in DEVIATION_METRICS if c not in NOT_INPUTS
+            for n in (*[f"{d}_days" for d in (1, *TRAILING_WINDOWS)], "recent_month")]
+    mean = [f"{c}_mean{n}" for c in TRAILING_METRICS for n in ("", *[f"_{d}_days" for d in TRAILING_WINDOWS])]
+    named = [(name, group) for group, names in (("base", base), ("diff", diff), ("mean", mean)) for name in names]
+    return [(position, *item) for position, item in enumerate(named, 1)]
 
 
-def select_features_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions, names and groups of the preliminary model inputs chosen
-    from the trailing-window table's columns."""
-    cols = history_feature_table_columns(spark, data_dir)
-    return spark.createDataFrame(feature_names_by_rule(cols), "position int, feature string, group string")
+def reported_attributes(log: DataFrame) -> list[str]:
+    """The attribute columns of a log that hold a value in any row, in table order."""
+    found = column_profile(log, [c for c in log.columns if c.startswith("smart_")]).where("not all_null").collect()
+    names = {r.column_name for r in found}
+    return [c for c in log.columns if c in names]
+
 
+def classifier_inputs(spark: SparkSession, data_dir: str) -> list[tuple[int, str, str]]:
+    """The inputs by rule for the attributes that this log reports. The log is
+    read with its own columns, so an attribute that starts reporting joins them."""
+    return feature_names_by_rule(reported_attributes(spark.read.parquet(table_path(data_dir, "smart_log"))))
 
-def history_feature_table_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    """Column names of the trailing-window table, from its plan (no job runs)."""
-    feats = history_rows(spark, data_dir, CALENDAR.history_start, CALENDAR.history_end)
-    return label_horizon(feats, common.faults(spark, data_dir)).columns
+
+def select_features_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name and group of every input of the trailing-window classifier."""
+    return spark.createDataFrame(classifier_inputs(spark, data_dir), "position int, feature string, group string")
+
+
+SELECT_FEATURES_BY_NAME_SQL = f"""
+WITH base AS (SELECT 1 AS part, place, name AS feature FROM ({" UNION ALL ".join(
+    f"SELECT {k} AS place, '{c}' AS name, count(*) FILTER (NOT isnan({c})) AS filled FROM smart_log"
+    for k, c in enumerate(ATTRIBUTES) if c not in NOT_INPUTS)}) WHERE filled > 0
+  UNION ALL SELECT 1, 1000, 'time_to_first'),
+rest AS (SELECT * FROM (VALUES {", ".join(f"({2 + (g == 'mean')}, {k}, '{c}')" for k, c, g in feature_names_by_rule([]) if g != "base")}) v(part, place, feature)),
+named AS (SELECT * FROM base UNION ALL SELECT * FROM rest)
+SELECT CAST(row_number() OVER (ORDER BY part, place) AS INTEGER) AS position, feature,
+  CASE part WHEN 1 THEN 'base' WHEN 2 THEN 'diff' ELSE 'mean' END AS "group" FROM named"""
+
+
+def classifier_rows(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date, names: Sequence[str]) -> DataFrame:
+    """Every log disk-day in ``[start, end]`` with the named inputs; what lacks a value is null."""
+    base = [c for c in ATTRIBUTES if c in names or c in HISTORY_BASE]
+    seen = first_seen(_first_seen_rows(spark, data_dir, ("archive", "log", "feed")))
+    rows = history_rows(spark, data_dir, start, end, base=base).join(seen, K, "left")
+    return rows.withColumn("time_to_first", F.datediff("dt", "first_time")).select(*K, "dt", *names)
+
+
+def classifier_rows_sql(names: Sequence[str], start: _dt.date, end: _dt.date) -> str:
+    """DuckDB statement of ``classifier_rows`` joined to every fault, with labels."""
+    seen = DISK_AGE_FEATURES_SQL.removeprefix("WITH ")
+    metrics = [c for c in ATTRIBUTES if c in names or c in HISTORY_BASE]
+    return with_ctes(f"age AS (WITH {seen})", clean_panel_sql(metrics), FAULTS_SQL, _trailing_sql("panel", metrics=metrics)) + f"""
+SELECT t.serial_number, t.model, t.dt, f.fault_time, coalesce(f.tag, -1) AS tag, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in names)},
+  CASE WHEN datediff('day', t.dt, f.fault_time) <= 30 THEN 1.0 ELSE 0.0 END AS label
+FROM t LEFT JOIN age USING (serial_number, model, dt) LEFT JOIN fault_log f USING (serial_number, model)
+WHERE t.dt BETWEEN DATE '{start}' AND DATE '{end}'"""
 
 
 # ------------------------------------------------------------- late merge

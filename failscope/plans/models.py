@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.ml.auc import auc_from_counts, binned_auc_from_counts, merged_counts, roc_auc, score_counts
-from failscope.ml.models import load_model, save_model, score, train_boosted, train_forest
+from failscope.ml.models import (
+    BOOSTED_PARAMS, FOREST_PARAMS, load_model, save_feature_list, save_model, score, train_boosted, train_forest,
+)
 from failscope.operators.alerts import daily_top_k, first_alert_per_entity, format_alerts, threshold_alerts
-from failscope.operators.labels import LABEL, fill_missing
+from failscope.operators.labels import LABEL, label_horizon
 from failscope.plans import common
 from failscope.plans.features import (
-    _scoring_history, disk_age_features, feature_names_by_rule, history_rows, scoring_rows,
+    _scoring_history, classifier_inputs, classifier_rows, scoring_rows,
 )
 from failscope.plans.labels import SPLITS, change_rate_training_set, training_feature_names
 from failscope.plans.sqlparts import FAULTS_SQL, clean_panel_sql, with_ctes
@@ -35,8 +37,6 @@ def matrix_of(table: DataFrame, features: list[str]) -> DataFrame:
 
 def stored_matrix(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, list[str], str]:
     """Build the training matrix, store it with its feature list, read back."""
-    from failscope.ml.models import save_feature_list
-
     table = change_rate_training_set(spark, data_dir)
     features = training_feature_names(table)
     out = run_folder(spark, job)
@@ -118,14 +118,14 @@ def _fit_forest(spark: SparkSession, data_dir: str, job: str, **params):
 def saved_forest_path(spark: SparkSession, data_dir: str, kind: str = "forest",
                       tables=("smart_log", "disk_faults")) -> str:
     """Where the model of ``kind`` trained on these tables is saved. The
-    location is keyed by the input tables (paths, sizes, modification times),
-    so new data gets a new model."""
+    location is keyed by the input tables (paths, sizes, modification times)
+    and the training parameters, so new data or settings get a new model."""
     from failscope.session import storage_root
     from failscope.sources.telemetry import table_path
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [repr(sorted((BOOSTED_PARAMS if kind == "boosted" else FOREST_PARAMS).items()))]
     for t in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
         st = path.getFileSystem(conf).getContentSummary(path)
@@ -255,10 +255,28 @@ def train_and_score_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------- trailing-window pipeline
-def _preliminary_rows(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
-    feats = history_rows(spark, data_dir, start, end)
-    age = disk_age_features(spark, data_dir).select(*K, "dt", "time_to_first")
-    return feats.join(age, [*K, "dt"], "left")
+def preliminary_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The June rows that train the trailing-window classifier: every reported
+    attribute, disk age, trailing means and deviations from them, labelled per
+    fault. Missing values stay null. Stored with the ordered feature list."""
+    return _classifier_matrix(spark, data_dir, run_folder(spark, "preliminary_training_matrix"))[0]
+
+
+def _classifier_matrix(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, list[str]]:
+    names = [name for _, name, _ in classifier_inputs(spark, data_dir)]
+    rows = label_horizon(classifier_rows(spark, data_dir, CALENDAR.history_start, CALENDAR.history_end, names), common.faults(spark, data_dir))
+    matrix = rows.select(*K, "dt", "fault_time", "tag", _vector(names), F.col(LABEL).cast("double").alias("label"))
+    matrix.write.parquet(f"{out}/matrix")
+    save_feature_list(spark, names, f"{out}/features")
+    return spark.read.parquet(f"{out}/matrix"), names
+
+
+def _vector(names: list[str]):
+    return F.array(*[F.col(c).cast("double") for c in names]).alias("features")
+
+
+def _filled(matrix: DataFrame) -> DataFrame:
+    return matrix.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(-1.0))))
 
 
 PRELIMINARY_TABLES = ("smart_archive", "smart_log", "smart_feed", "disk_faults")
@@ -275,26 +293,18 @@ def _preliminary_scores(spark: SparkSession, data_dir: str, retrain: bool = Fals
     """August scores and training scores of the boosted classifier; the
     classifier saved for these tables is reused unless ``retrain``."""
     from failscope.streaming.store import exists
-    from failscope.operators.labels import label_horizon
 
-    train_rows = _preliminary_rows(spark, data_dir, CALENDAR.history_start, CALENDAR.history_end)
-    names = [n for _, n, _ in feature_names_by_rule(train_rows.columns)]
-    lab = label_horizon(train_rows, common.faults(spark, data_dir)).withColumn("split", F.lit("train"))
-    lab = fill_missing(lab, names)
     out = run_folder(spark, "preliminary")
-    mat = lab.select(*ROW_ID, F.array(*[F.col(c).cast("double") for c in names]).alias("features"),
-                     F.col(LABEL).cast("double").alias("label"))
-    mat.write.mode("overwrite").parquet(f"{out}/train")
-    train = spark.read.parquet(f"{out}/train")
+    matrix, names = _classifier_matrix(spark, data_dir, out)
+    train = _filled(matrix)
     saved = saved_forest_path(spark, data_dir, "boosted", PRELIMINARY_TABLES)
     if retrain or not exists(spark, f"{saved}/features/_SUCCESS"):
         save_model(spark, train_boosted(train), names, saved)
     model, saved_names = load_model(spark, saved, kind="boosted")
     if saved_names != names:
         raise ValueError("the saved classifier was trained on another feature list")
-    test = fill_missing(_preliminary_rows(spark, data_dir, _dt.date(2025, 8, 1), _dt.date(2025, 8, 31)), names)
-    tm = test.select(*K, "dt", F.array(*[F.col(c).cast("double") for c in names]).alias("features"))
-    scored = score(model, tm).select(*K, "dt", "score")
+    test = classifier_rows(spark, data_dir, _dt.date(2025, 8, 1), _dt.date(2025, 8, 31), names)
+    scored = score(model, _filled(test.select(*K, "dt", _vector(names)))).select(*K, "dt", "score")
     return scored, score(model, train), out
 
 

@@ -41,6 +41,9 @@ DROPPED = [
     "smart_241_normalized", "smart_242_normalized",
 ]
 
+# Reported attributes that are no inputs of the trailing-window classifier themselves.
+NOT_INPUTS = ["smart_1_normalized", "smart_1raw", *DROPPED]
+
 # Attributes used by the change-feature jobs: reported and not dropped.
 USABLE = [c for c in ATTRIBUTES if c not in ALWAYS_NULL and c not in DROPPED]
 

@@ -1,9 +1,13 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from conftest import assert_same_rows
 from failscope.operators.selection import (
     drop_all_null_columns, drop_listed_columns, entity_id, history_slice, order_by_time, temporal_split,
 )
-from failscope.plans.features import feature_names_by_rule
+from failscope.plans import features, models
+from failscope.plans.features import feature_names_by_rule, select_features_by_name
 
 D = dt.date
 
@@ -38,9 +42,23 @@ def test_entity_id_and_order(spark):
 
 
 def test_name_rules():
-    cols = ["serial_number", "model", "dt", "smart_1_normalized", "smart_5raw", "smart_3raw",
-            "smart_5raw_mean", "smart_5raw_1_days", "smart_5raw_3_days_diff", "smart_1_normalized_3_days_diff",
-            "get_fault_in_30_days"]
-    got = feature_names_by_rule(cols)
-    assert got == [(1, "smart_5raw", "base"), (2, "time_to_first", "base"), (3, "smart_5raw_3_days_diff", "diff"),
-                   (4, "smart_5raw_mean", "mean")]
+    got = feature_names_by_rule(["smart_1_normalized", "smart_3raw", "smart_5raw", "smart_250raw"])
+    assert [(n, g) for _, n, g in got[:4]] == [("smart_5raw", "base"), ("smart_250raw", "base"), ("time_to_first", "base"), ("smart_5_normalized_1_days_diff", "diff")]
+    assert [p for p, _, _ in got] == list(range(1, 3 + 42 + 95 + 1)) and got[-1][1] == "smart_242raw_mean_15_days"
+    assert sum(g == "diff" for _, _, g in got) == 42
+
+
+def test_an_attribute_joins_the_inputs_when_it_reports(spark, sf_dir, tmp_path):
+    log = spark.read.parquet(f"{sf_dir}/smart_log.parquet").limit(3000)
+    values = F.when(F.col("dt") == "20250301", 1.0)  # made up: the fleet never reports this attribute
+    log.withColumn("smart_2raw", values).withColumn("smart_8raw", F.lit(float("nan"))).write.parquet(str(tmp_path / "smart_log.parquet"))
+    before, after = ([r.feature for r in select_features_by_name(spark, d).orderBy("position").collect()] for d in (sf_dir, str(tmp_path)))
+    assert before.index("time_to_first") == 40 and len(before) == 41 + 42 + 95
+    assert set(after) - set(before) == {"smart_2raw"} and after.index("smart_2raw") == 0
+
+
+def test_classifier_matrix_equals_its_statement(spark, small_dir):
+    names = [n for _, n, _ in features.classifier_inputs(spark, small_dir)]
+    matrix = models.preliminary_training_matrix(spark, small_dir)
+    wide = matrix.select("serial_number", "model", "dt", "fault_time", "tag", *[F.col("features")[k].alias(n) for k, n in enumerate(names)], "label")
+    assert_same_rows(wide, features.classifier_rows_sql(names, D(2025, 6, 1), D(2025, 6, 30)), small_dir)
