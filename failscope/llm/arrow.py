@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,21 @@ from failscope.session import run_folder
 PIECE_BYTES = 2_000_000
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks, and the allocators would keep what the
+    largest task of an earlier stage needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a piece hold about ``most`` bytes, or one row."""
+    give_back()
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0

@@ -26,7 +26,7 @@ from failscope.llm.arrow import binaries, pieces, stored, within
 from failscope.llm.shingles import mixed
 
 GRAM, FACTOR = 64, 0x9E3779B97F4A7C15
-PIECE, PER_GROUP = 200_000, 40_000
+PIECE, MERGED, PER_GROUP = 200_000, 500_000, 40_000
 HOT = 100_000
 
 
@@ -81,10 +81,19 @@ def _gram_counts(texts: DataFrame, length: int) -> DataFrame:
     """How often the bytes after a sampled place occur at sampled places, where more than once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [cover(*_bytes(piece, "text"), length)[0] for piece in pieces(iter([batch]), "text", PIECE)]
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+        found, size = [], 0
+        for piece in pieces(batches, "text", PIECE):
+            found.append(cover(*_bytes(piece, "text"), length)[0])
+            size += len(found[-1])
+            if size > MERGED:
+                yield counted(found)
+                found, size = [], 0
+        if size:
+            yield counted(found)
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
     return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
 

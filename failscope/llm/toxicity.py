@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from failscope.llm.arrow import binaries, pieces
+from failscope.llm.arrow import binaries, give_back, pieces
 from failscope.llm.shingles import mixed
 
 STEMS = (4, 6)
@@ -270,6 +270,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            give_back()
             for batch in batches:
                 for at in range(0, len(batch), 64):
                     part = batch.slice(at, 64)
