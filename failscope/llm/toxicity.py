@@ -108,12 +108,14 @@ class Examples:
         empty = sizes == 0
         self.base = float((labels[empty].sum() + 0.1) / (empty.sum() + 1))
         # Examples with the same frequent words, so mostly of one language, come to lie in the same blocks.
-        often = np.full(len(hashes), 63, np.uint64)
-        often[np.argsort(-np.bincount(term, minlength=len(hashes)), kind="stable")[:62]] = np.arange(len(hashes))[:62]
         ends = np.r_[0, np.cumsum(sizes)]
-        marks = np.where(often[term] < 63, np.uint64(1) << (np.uint64(62) - np.minimum(often[term], 62)), 0).astype(np.uint64)
-        sums = np.r_[np.uint64(0), np.cumsum(marks, dtype=np.uint64)]
-        order = np.lexsort((keys, sums[ends[1:]] - sums[ends[:-1]]))
+        mark = np.zeros(len(hashes), np.uint64)
+        often = np.argsort(-np.bincount(term, minlength=len(hashes)), kind="stable")[:62]
+        mark[often] = np.uint64(1) << np.arange(62, 62 - len(often), -1, dtype=np.uint64)
+        marked = np.flatnonzero(mark[term])
+        signature = np.zeros(len(sizes), np.uint64)
+        np.add.at(signature, np.searchsorted(ends, marked, "right") - 1, mark[term[marked]])
+        order = np.lexsort((keys, signature))
         order = order[sizes[order] > 0]
         at = spread(ends[order], ends[order + 1])
         self.keys, self.labels, self.term = keys[order], labels[order].astype(float), term[at].astype(np.int32)
@@ -230,6 +232,7 @@ def telling(n: np.ndarray, toxic: np.ndarray, total: int, total_toxic: int) -> n
 def fitted(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, counts: np.ndarray, k: int) -> Examples:
     """Examples from the hashes and counts of all their terms, one text after the other."""
     distinct, term = np.unique(hashes, return_inverse=True)
+    term = term.astype(np.int32)
     n = np.bincount(term, minlength=len(distinct))
     toxic = np.bincount(term, np.repeat(labels, sizes), len(distinct)) if len(term) else n
     rarity = np.log(1 + len(keys) / np.maximum(n, 1)) * (1 + telling(n, toxic, len(keys), int(labels.sum())))
@@ -264,8 +267,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     rows = drawn.mapInArrow(terms, "key long, label int, hashes binary, counts binary").toArrow().sort_by("key")
     hashes, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("hashes", np.uint64), ("counts", np.int32)))
     sizes = pc.binary_length(rows["counts"]).to_numpy() // 4
-    model = fitted(rows["key"].to_numpy(), rows["label"].to_numpy(), sizes.astype(np.int64), hashes, counts, k)
-    del rows, hashes, counts
+    known_keys, known_labels = rows["key"].to_numpy(), rows["label"].to_numpy()
+    del rows
+    model = fitted(known_keys, known_labels, sizes.astype(np.int64), hashes, counts, k)
+    del hashes, counts
+    give_back()
     if len(model.keys):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
