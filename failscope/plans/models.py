@@ -18,9 +18,8 @@ from failscope.plans import common
 from failscope.plans.features import (
     _scoring_history, classifier_inputs, classifier_rows, scoring_rows,
 )
-from failscope.plans.labels import SPLITS, change_rate_training_set, training_feature_names
-from failscope.plans.sqlparts import FAULTS_SQL, clean_panel_sql, with_ctes
-from failscope.presets import CALENDAR, GAP_ROWS, LEARNABLE_TAGS, LOOKBACK_DAYS, TOP_K, USABLE
+from failscope.plans.labels import change_rate_training_set, training_feature_names
+from failscope.presets import CALENDAR, LOOKBACK_DAYS, TOP_K, USABLE
 from failscope.session import checkpointed, run_folder
 from failscope.sources.files import read_alert_file, write_alert_file
 
