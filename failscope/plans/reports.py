@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.dates import month_start
+from failscope.operators.distributions import running_totals
 from failscope.operators.joins import broadcast_if_small
 from failscope.operators.windows import row_window
 from failscope.plans import common
@@ -391,3 +392,66 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     g = e.groupBy("model", "month", "metric").agg(q.alias("q"))
     return g.select("model", "month", "metric", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
                     F.col("q")[2].alias("q99"))
+
+
+# ---------------------------------------------------------------- survival
+def survival_curve(disks: DataFrame) -> DataFrame:
+    """Share of each model's disks that survives to each age, from disks
+    watched for part of their life only.
+
+    ``disks`` has one row per disk: ``model``, the ages ``entry`` and ``exit``
+    between which it was watched, and whether it ``failed`` at ``exit``. A disk
+    counts as at risk from entry to exit, so neither late entry nor an end of
+    watching without a fault shifts the curve. One row per age at which a disk
+    fails. Ages are counted first and summed up in ranges, in parallel.
+    """
+    ends = disks.select("model", F.explode(F.array(
+        F.struct(F.col("entry").alias("age_hours"), F.lit(True).alias("enters"), F.lit(False).alias("fails")),
+        F.struct(F.col("exit").alias("age_hours"), F.lit(False).alias("enters"), F.col("failed").alias("fails")))).alias("_end")).select("model", "_end.*")
+    ages = checkpointed(ends.groupBy("model", "age_hours").agg(
+        F.count_if("enters").alias("entered"), F.count_if(~F.col("enters")).alias("left"), F.count_if("fails").alias("failures")).withColumn("leaving", F.col("left")))
+    summed = running_totals(ages, ["model"], "age_hours", ["entered", "left"]).where("failures > 0")
+    # A product is a sum of logarithms; nobody surviving an age ends the curve at 0.
+    steps = summed.withColumn("at_risk", F.col("entered") - F.col("left") + F.col("leaving")).select(
+        "model", "age_hours", "failures", "at_risk", (F.col("failures") == F.col("at_risk")).cast("long").alias("over"),
+        F.when(F.col("failures") < F.col("at_risk"), F.log1p(-F.col("failures") / F.col("at_risk"))).otherwise(0.0).alias("survival"))
+    curve = running_totals(checkpointed(steps), ["model"], "age_hours", ["over", "survival"])
+    return curve.select("model", "age_hours", "failures", "at_risk", F.when(F.col("over") > 0, 0.0).otherwise(F.exp("survival")).alias("survival"))
+
+
+def watched_ages(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """Power-on hours at which each disk was first and last seen up to the day
+    of its first fault, and whether it had one.
+
+    Readings are reduced to one row per disk and day before they meet the
+    faults, so a serial that many disks share stays small.
+    """
+    daily = readings.where((F.col("smart_9raw") > 0) & ~F.isnan("smart_9raw")).groupBy(*K, "dt").agg(
+        F.min("smart_9raw").alias("_least"), F.max("smart_9raw").alias("_most"))
+    first = broadcast_if_small(_first_fault(faults).select(*K, "first_fault"))
+    watched = daily.join(first, K, "left").where("first_fault is null or dt <= first_fault")
+    return watched.groupBy(*K).agg(F.min("_least").alias("entry"), F.max("_most").alias("exit"), F.max(F.col("first_fault").isNotNull()).alias("failed"))
+
+
+def disk_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of disks that survives to each age in power-on hours, per drive
+    model, from all exports and the fault log."""
+    used = ["smart_9raw"]
+    parts = [archive_rows(common.raw_archive(spark, data_dir), used), accepted_log_rows(common.raw_log(spark, data_dir), used),
+             accepted_log_rows(common.raw_feed(spark, data_dir), used)]
+    readings = [p.select(*K, "dt", *used) for p in parts]
+    return survival_curve(watched_ages(readings[0].unionByName(readings[1]).unionByName(readings[2]), common.faults(spark, data_dir)))
+
+
+DISK_SURVIVAL_CURVE_SQL = with_ctes(CLEAN_ARCHIVE_SQL, clean_panel_sql(), clean_feed_sql(), FAULTS_SQL) + """,
+r AS (SELECT serial_number, model, dt, smart_9raw AS age FROM archive_ok
+      UNION ALL SELECT serial_number, model, dt, smart_9raw FROM log_ok
+      UNION ALL SELECT serial_number, model, dt, smart_9raw FROM feed_ok),
+ff AS (SELECT serial_number, model, min(fault_time) AS first_fault FROM fault_log GROUP BY ALL),
+d AS (SELECT r.serial_number, r.model, min(age) AS entry, max(age) AS last_age, bool_or(first_fault IS NOT NULL) AS failed
+      FROM r LEFT JOIN ff ON r.serial_number = ff.serial_number AND r.model = ff.model
+      WHERE age > 0 AND (first_fault IS NULL OR dt <= first_fault) GROUP BY r.serial_number, r.model),
+e AS (SELECT model, last_age AS age_hours, count(*) AS failures FROM d WHERE failed GROUP BY ALL),
+n AS (SELECT e.model, age_hours, failures, count(*) AS at_risk FROM e JOIN d ON e.model = d.model AND age_hours BETWEEN entry AND last_age GROUP BY ALL)
+SELECT model, age_hours, failures, at_risk,
+  product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY age_hours) AS survival FROM n"""
