@@ -225,6 +225,7 @@ def select_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ daily alerts
 def _scoring_matrix(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
+    """The model inputs of every disk that reports on a scoring day, as one vector."""
     h = _scoring_history(spark, data_dir, CALENDAR.score_start, CALENDAR.score_end, LOOKBACK_DAYS, USABLE)
     rows = scoring_rows(h, CALENDAR.score_start, CALENDAR.score_end, LOOKBACK_DAYS)
     vec = F.array(*[F.col(c).cast("double") for c in features]).alias("features")
