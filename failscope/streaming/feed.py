@@ -46,8 +46,10 @@ class DiskDayRecompute:
     """Keeps a keyed table of results per disk and day current as readings arrive.
 
     A reading can change the results of its own disk on its day and the
-    ``reach`` days after it. Only those disk-days are recomputed, from the
-    readings of the disks in the batch, and stored as the batch's version.
+    ``reach`` days after it. Only those disk-days are recomputed and stored as
+    the batch's version. Of each disk in the batch, only readings from
+    ``lookback`` days before its first arrived day to ``reach`` days after its
+    last one are read.
     ``compute(history, start, end)`` returns the results of ``[start, end]``.
     """
 
@@ -62,7 +64,10 @@ class DiskDayRecompute:
         first = self.start - _dt.timedelta(days=self.reach)
         arrived = self.store.delivered(batch_id + 1).where(F.col("dt").between(first, self.end))
         disks = checkpointed(arrived.groupBy(*key).agg(F.collect_set("dt").alias("_arrived")))  # a day at most once
-        history = self.store.read(self.start - _dt.timedelta(days=self.lookback), self.end, disks)
+        spans = disks.select(*key, F.date_sub(F.array_min("_arrived"), self.lookback).alias("first"), F.date_add(F.array_max("_arrived"), self.reach).alias("last"))
+        least, most = spans.agg(F.min("first"), F.max("last")).first()
+        since = self.start - _dt.timedelta(days=self.lookback)
+        history = checkpointed(self.store.read(max(since, least or since), min(self.end, most or self.end), spans))
         reached = F.exists("_arrived", lambda day: F.col("dt").between(day, F.date_add(day, self.reach)))
 
         def due(rows: DataFrame) -> DataFrame:

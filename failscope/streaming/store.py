@@ -91,14 +91,15 @@ class ReadingStore:
         return self.spark.read.parquet(f"{self.path}/delivery={delivery}")
 
     def read(self, start=None, end=None, disks: DataFrame | None = None) -> DataFrame:
-        """Readings of ``[start, end]``, optionally only those of ``disks``."""
+        """Readings of ``[start, end]``, optionally only those of ``disks``, each
+        from its day ``first`` to its day ``last``."""
         df = self.spark.read.parquet(self.path)
         if start is not None:
             df = df.where(F.col("dt") >= start)
         if end is not None:
             df = df.where(F.col("dt") <= end)
         if disks is not None:
-            df = df.join(disks, ["serial_number", "model"], "left_semi")
+            df = df.join(disks, ["serial_number", "model"]).where(F.col("dt").between(F.col("first"), F.col("last")))
         keep = [*READING_ORDER, *self.attributes, "manufacturer", "source"]
         return collapse_daily(df, READING_ORDER, keep=keep).select(*self.columns)
 

@@ -110,6 +110,25 @@ def test_late_reading_touches_its_own_disk_and_can_empty_a_day(spark):
     assert {r.serial_number for r in spark.read.parquet(f"{out}/scores/keys/version=2").collect()} == {"a"}
 
 
+def test_a_delivery_reads_only_the_days_around_it(spark):
+    out = run_folder(spark, "t_bounded")
+    store = ReadingStore(spark, f"{out}/store", [alerts.SCORE_METRIC])
+    read = []
+
+    def compute(history, start, end):
+        read.append({(r.serial_number, r.dt.day) for r in history.collect()})
+        return alerts.change_scores(history, start, end, lookback_days=3)
+
+    handle = DiskDayRecompute(store, f"{out}/scores", compute, 3, 3, dt.date(2025, 9, 1), dt.date(2025, 9, 30))
+    handle(_readings(spark, [(s, day, 10 + day, 29) for s in ("a", "b") for day in range(1, 29)]), 0)
+    handle(_readings(spark, [("a", 10, 99, 30), ("b", 20, 99, 30)]), 1)
+    assert read[1] == {("a", day) for day in range(7, 14)} | {("b", day) for day in range(17, 24)}
+    whole = alerts.change_scores(store.read(), dt.date(2025, 9, 1), dt.date(2025, 9, 30), lookback_days=3)
+    _same(read_keyed(spark, f"{out}/scores"), whole)
+    handle(_readings(spark, []), 2)  # a delivery without readings changes nothing
+    _same(read_keyed(spark, f"{out}/scores"), whole)
+
+
 def test_counts_and_late_rows_do_not_depend_on_batches(spark, sf_dir, feed_parts):
     base, files = feed_parts
     out = run_folder(spark, "t_counts")
