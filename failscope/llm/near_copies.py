@@ -5,6 +5,8 @@ first, in which two similar sets must share part of their first quarter. That
 part of every set is cut into fragments of the order. Each fragment counts the
 overlaps of its pairs on its own, and the counts are summed per pair. What
 could still be similar forms small clusters, whose sets are compared exactly.
+Where a common passage chains many sets together, its shingles move to the end
+of the order, so that unrelated texts no longer meet through it.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ SLOT_BITS, SLOT_ROWS = 20, 64
 LONG_LIST = 64
 CERTAIN = 1 << 30
 FRAGMENT_POSTS, TILE_SHINGLES = 3_000_000, 3_000_000
+MOST_COMMON = 4_000_000
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -70,11 +73,15 @@ def slot_counts(summary: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def leading(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of which a set at least ``percent`` similar must share one: the rarest, ties by hash."""
+def leading(shingles: np.ndarray, counts: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of which a set at least ``percent`` similar must share one: the rarest, ties by hash.
+
+    Those in ``common``, which is sorted, come after all others.
+    """
     n = len(shingles)
     first = n - -(-percent * n // 100) + 1
-    return shingles[np.lexsort((shingles, counts[slots_of(shingles)]))[:first]]
+    last = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
+    return shingles[np.lexsort((shingles, counts[slots_of(shingles)], last))[:first]]
 
 
 def _by_shingle(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +98,16 @@ def _by_shingle(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 POST = np.dtype([("shingle", np.uint64), ("set", np.int64), ("size", np.int32), ("long", np.int32)])
 
 
-def _stars(posts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace long lists by their first set; the others are linked to it."""
+def _long_lists(posts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the list of each shingle begins, its size, and whether it is long."""
     begins = np.r_[0, ends[:-1]].astype(np.int64) if len(ends) else ends
     size = ends - begins
-    long = (size > LONG_LIST) | (np.maximum.reduceat(posts["long"], begins) > 0 if len(begins) else np.zeros(0, bool))
+    return begins, size, (size > LONG_LIST) | (np.maximum.reduceat(posts["long"], begins) > 0 if len(begins) else np.zeros(0, bool))
+
+
+def _stars(posts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace long lists by their first set; the others are linked to it."""
+    begins, size, long = _long_lists(posts, ends)
     member = np.repeat(long, size)
     head = np.repeat(posts["set"][begins], size) if len(begins) else posts["set"]
     links = np.stack([head[member], posts["set"][member]], axis=1)
@@ -105,9 +117,9 @@ def _stars(posts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return posts[keep], np.unique(links[links[:, 0] != links[:, 1]], axis=0)
 
 
-def posted(docs: DataFrame, counts: np.ndarray, fragments: int, percent: int, text: str) -> DataFrame:
+def posted(docs: DataFrame, counts: np.ndarray, common: np.ndarray, fragments: int, percent: int, text: str) -> DataFrame:
     """Leading shingles of all sets by fragment, with links of sets that share a frequent one."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast((counts, common))
 
     def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         posts, links = _stars(*_by_shingle(np.concatenate(parts)))
@@ -122,7 +134,7 @@ def posted(docs: DataFrame, counts: np.ndarray, fragments: int, percent: int, te
         parts, held = [], 0
         for batch in pieces(batches, text):
             for shingles in filter(len, shingle_sets(batch[text])):
-                first = leading(shingles, shared.value, percent)
+                first = leading(shingles, *shared.value, percent)
                 post = np.zeros(len(first), POST)
                 post["shingle"], post["set"], post["size"] = first, set_id(shingles), len(shingles)
                 parts.append(post)
@@ -136,6 +148,29 @@ def posted(docs: DataFrame, counts: np.ndarray, fragments: int, percent: int, te
     return docs.select(text).mapInArrow(run, "fragment int, shingle binary, set binary, size binary, long binary, links binary")
 
 
+def _posts(part: pa.Table) -> np.ndarray:
+    posts = np.zeros(sum(len(b) for b in part["shingle"].to_pylist()) // 8, POST)
+    for name in POST.names:
+        posts[name] = np.frombuffer(b"".join(part[name].to_pylist()), POST[name])
+    return posts
+
+
+def common_leading(posts: DataFrame) -> np.ndarray:
+    """Leading shingles that more than LONG_LIST sets share, in order.
+
+    They only change the order, never the result, so no more than MOST_COMMON
+    are taken.
+    """
+
+    def find(part: pa.Table) -> pa.Table:
+        posts, ends = _by_shingle(_posts(part))
+        begins, _, long = _long_lists(posts, ends)
+        return pa.table({"shingle": posts["shingle"][begins[long]].view(np.int64)})
+
+    found = posts.groupBy("fragment").applyInArrow(find, "shingle long").limit(MOST_COMMON)
+    return np.sort(found.toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
 def partial_overlaps(posts: DataFrame) -> DataFrame:
     """Per fragment, how many leading shingles each pair of sets shares there.
 
@@ -144,13 +179,8 @@ def partial_overlaps(posts: DataFrame) -> DataFrame:
     """
 
     def count(part: pa.Table) -> pa.Table:
-        columns = {name: b"".join(part[name].to_pylist()) for name in (*POST.names, "links")}
-        posts = np.zeros(len(columns["shingle"]) // 8, POST)
-        for name in POST.names:
-            posts[name] = np.frombuffer(columns.pop(name), POST[name])
-        posts, ends = _by_shingle(posts)
-        posts, links = _stars(posts, ends)
-        links = np.unique(np.r_[links, np.frombuffer(columns["links"], np.int64).reshape(-1, 2)], axis=0)
+        posts, links = _stars(*_by_shingle(_posts(part)))
+        links = np.unique(np.r_[links, np.frombuffer(b"".join(part["links"].to_pylist()), np.int64).reshape(-1, 2)], axis=0)
         posts = posts[posts["long"] == 0]
         found = []
         for gap in range(1, LONG_LIST):
@@ -276,9 +306,17 @@ def group_near_copies(docs: DataFrame, percent: int = 75, key: str = "doc_id", t
     rows = summary.where("part is null").select(key, "n_shingles", "set_id")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("_first"), F.first("n_shingles").alias("_n"))
     posts = (rows.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
-    overlaps = partial_overlaps(posted(docs, slot_counts(summary), max(12, posts // FRAGMENT_POSTS), percent, text))
-    clusters = connected(could_link(overlaps, percent))
-    chosen = clusters.join(sets, clusters["node"] == sets["set_id"]).select(F.col("_first").alias(key), "root", F.col("_n").alias("n_shingles"))
+    counts, common, split = slot_counts(summary), np.zeros(0, np.uint64), None
+    while True:
+        leads = posted(docs, counts, common, max(12, posts // FRAGMENT_POSTS), percent, text)
+        clusters = connected(could_link(partial_overlaps(leads), percent))
+        chosen = stored(clusters.join(sets, clusters["node"] == sets["set_id"]).select(F.col("_first").alias(key), "root", F.col("_n").alias("n_shingles")), "near-copies")
+        # Clusters too large for a task cost most; a new order is worth its pass while it halves them.
+        sizes = chosen.groupBy("root").agg(F.sum("n_shingles").alias("_n")).where(F.col("_n") > TILE_SHINGLES)
+        before, split = split, sizes.agg(F.sum("_n")).first()[0] or 0
+        if not split or before is not None and 2 * split > before:
+            break
+        common = np.union1d(common, common_leading(leads))[:MOST_COMMON]
     groups = connected(similar_links(docs, chosen, percent, key, text))
     named = sets.join(groups, sets["_first"] == groups["node"], "left").select("set_id", F.coalesce("root", "_first").alias("_component"))
     return (rows.join(named, "set_id", "left")

@@ -127,6 +127,20 @@ def test_frequent_shingles_link_across_tasks(monkeypatch):
         assert merged(np.concatenate(parts))[1].tolist() == [[1, 20]]
 
 
+def test_common_passages_do_not_chain_unrelated_texts(spark, monkeypatch):
+    clusters, links = [], near_copies.similar_links
+    monkeypatch.setattr(near_copies, "TILE_SHINGLES", 200)
+    # In a large corpus the counts no longer tell a passage of 100 texts from rare ones.
+    monkeypatch.setattr(near_copies, "slot_counts", lambda summary: np.zeros(1 << near_copies.SLOT_BITS, np.int64))
+    monkeypatch.setattr(near_copies, "similar_links", lambda docs, chosen, *rest: clusters.append(chosen.collect()) or links(docs, chosen, *rest))
+    passage = " ".join(f"common{k}" for k in range(12))
+    texts = [" ".join([*(f"own{n}x{k}" for k in range(30)), passage]) for n in range(100)]
+    texts.append(texts[7] + " more")
+    got = by_id(near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {k: r.component_id for k, r in got.items()} == {**{k: k for k in range(100)}, 100: 7}
+    assert sorted(r.doc_id for r in clusters[0]) == [7, 100]
+
+
 def test_weak_secrets_need_a_counterpart():
     token = "q7Rt2LpX9vKd4MzW8nBc3HsY"
     assert credentials.listed(credentials.find_secrets(f"see {token} here")) == ""
