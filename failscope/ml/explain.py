@@ -1,11 +1,12 @@
-"""Which inputs moved a forest's score, row by row."""
+"""What the parts of a forest add to its scores: its inputs row by row, and its trees."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -71,3 +72,41 @@ def explain_scores(scored: DataFrame, names: Sequence[str], path: str) -> DataFr
     parts = F.arrays_zip(F.array(*[F.lit(c) for c in names]).alias("feature"), F.col("features").alias("value"), F.col("_credits").alias("contribution"))
     each = scored.withColumn("_credits", contributions("features")).select(*kept, F.lit(base).alias("base"), F.explode(parts).alias("_part"))
     return each.select(*kept, "base", F.col("_part")["feature"].alias("feature"), F.col("_part")["value"].alias("value"), F.col("_part")["contribution"].alias("contribution"))
+
+
+def running_scores(nodes: pd.DataFrame, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The scores of all rows by the first tree, the first two, and so on."""
+    mean, left, right, feature, threshold = (nodes[c].to_numpy() for c in ("mean", "left", "right", "feature", "threshold"))
+    total, every = np.zeros(len(rows)), np.arange(len(rows))
+    for trees, at in enumerate(np.flatnonzero(nodes["id"].to_numpy() == 0), 1):
+        here = np.full(len(rows), at)
+        while True:
+            there = np.where(rows[every, feature[here]] <= threshold[here], left[here], right[here])
+            if (there == here).all():
+                break
+            here = there
+        total = total + mean[here]
+        yield total / trees
+
+
+def counts_by_trees(matrix: DataFrame, path: str) -> DataFrame:
+    """Positives and negatives per score, for every number of first trees of the forest saved at ``path``.
+
+    Each task counts a batch of rows at once, so rows with equal scores leave it
+    as one row. ``matrix`` holds ``features`` and a 0/1 ``label``.
+    """
+    nodes = forest_nodes(matrix.sparkSession, path)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
+            for trees, scores in enumerate(running_scores(nodes, rows), 1):
+                distinct, place = np.unique(scores, return_inverse=True)
+                pos, neg = (np.bincount(place[labels == y], minlength=len(distinct)) for y in (1, 0))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), trees, np.int32)), pa.array(distinct), pa.array(pos), pa.array(neg)],
+                                                 ["num_trees", "score", "_pos", "_neg"])
+
+    return matrix.select("features", F.col("label").cast("double")).mapInArrow(count, "num_trees int, score double, _pos long, _neg long")

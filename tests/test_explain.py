@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from failscope.ml.explain import explain_scores
+from failscope.ml.explain import counts_by_trees, explain_scores
 from failscope.ml.models import save_model, score, train_forest
 from failscope.plans import features, models, monitoring
 
@@ -50,3 +51,22 @@ def test_daily_alerts_are_explained(spark, small_dir):
     assert rows and all(r.inputs == len(inputs) and abs(r.total - r.score) < 1e-6 for r in rows)
     alerts = {(str(r.dt), r.serial_number, r.model) for r in models.daily_model_alerts(spark, small_dir).collect()}
     assert {(str(r.dt), r.serial_number, r.model) for r in rows} == alerts
+
+
+def test_scores_are_counted_for_every_number_of_trees(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [([float(v) for v in rng.integers(0, 9, 3)], float(rng.random() < 0.3)) for _ in range(400)]
+    matrix = spark.createDataFrame(rows, "features array<double>, label double").repartition(3)
+    forest = train_forest(matrix, numTrees=5, maxDepth=3)
+    save_model(spark, forest, ["a", "b", "c"], str(tmp_path))
+    got = {}
+    for r in counts_by_trees(matrix, str(tmp_path)).collect():
+        at = got.setdefault((r.num_trees, r.score), [0, 0])
+        at[0], at[1] = at[0] + r._pos, at[1] + r._neg
+    want = {}
+    for features, label in rows:
+        total = 0.0
+        for n, tree in enumerate(forest.trees, 1):
+            total += tree.predict(Vectors.dense(features))
+            want.setdefault((n, total / n), [0, 0])[0 if label else 1] += 1
+    assert got == want
