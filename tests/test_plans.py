@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from failscope.plans import alerts, common, features, reports
+from failscope.plans import alerts, common, features, labels, reports
 
 
 def plan(df) -> str:
@@ -35,3 +35,9 @@ def test_daily_top_k_is_limited_before_the_shuffle(spark, sf_dir):
     df = alerts.top_changed_disks_daily(spark, sf_dir)
     df.collect()
     assert "WindowGroupLimit" in plan(df)
+
+
+def test_training_rows_are_thinned_where_their_features_were_made(spark, sf_dir):
+    p = plan(labels.change_rate_training_set(spark, sf_dir))
+    # Disk-days, each disk's days and distinct faults: the wide rows themselves are not moved again.
+    assert p.count("Exchange hashpartitioning") <= 3
