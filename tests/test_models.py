@@ -4,6 +4,7 @@ jobs keep their stated laws."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from failscope.ml.auc import roc_auc
@@ -86,3 +87,13 @@ def test_daily_model_alerts_are_the_highest_scores(spark, sf_dir):
         days.setdefault(str(r.dt), []).append((-r.score, r.serial_number, r.model))
     assert alerts == {(day, *row[1:]) for day, rows in days.items() for row in sorted(rows)[:19]}
     assert any(len(rows) > 19 for rows in days.values())
+
+
+def test_validation_rows_do_not_need_the_training_split(spark, sf_dir):
+    whole, names, _ = models.stored_matrix(spark, sf_dir, "t_whole")
+    alone, _ = models.validation_matrix(spark, sf_dir, "t_valid", names)
+    expected = whole.where("split = 'valid'")
+    assert alone.count() == expected.count() > 0
+    assert alone.exceptAll(expected).isEmpty()
+    with pytest.raises(ValueError):
+        models.validation_matrix(spark, sf_dir, "t_valid", names[1:])

@@ -1,6 +1,7 @@
 """Physical plan shape: pushdown, pruning, shared shuffles, no Python."""
 
 import datetime as dt
+import re
 
 from failscope.plans import alerts, common, features, labels, reports
 
@@ -41,3 +42,15 @@ def test_training_rows_are_thinned_where_their_features_were_made(spark, sf_dir)
     p = plan(labels.change_rate_training_set(spark, sf_dir))
     # Disk-days, each disk's days and distinct faults: the wide rows themselves are not moved again.
     assert p.count("Exchange hashpartitioning") <= 3
+
+
+def test_code_of_the_wide_scan_can_be_compiled(spark, sf_dir, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        labels.change_rate_training_set(spark, sf_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java interprets longer methods for good.
+    assert sizes and max(sizes) <= 8000
