@@ -100,6 +100,13 @@ def test_later_faults_change_no_training_row(spark, sf_dir, monkeypatch):
     assert rows() == whole and max(r.split("dt=")[1][:28] for r in whole) < "datetime.date(2025, 6, 1)"
 
 
+def test_rows_known_before_several_months_are_those_of_each(spark, sf_dir):
+    months = [D(2025, 6, 1), D(2025, 7, 1)]
+    both = monitoring.known_before(spark, sf_dir, *months)
+    alone = [monitoring.known_before(spark, sf_dir, m) for m in months]
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, alone[0].unionByName(alone[1]).collect()))
+
+
 def test_backtest_reports_every_month(spark, sf_dir):
     got = monitoring.backtest_forest_by_month(spark, sf_dir, numTrees=3, maxDepth=3).collect()
     assert [(r.month, r.last_train_dt) for r in got] == [(D(2025, 6, 1), D(2025, 5, 1)), (D(2025, 7, 1), D(2025, 5, 31)), (D(2025, 8, 1), D(2025, 7, 1))]

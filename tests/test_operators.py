@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from failscope.operators.change import change_features, usage_ratios
 from failscope.operators.history import deviation_columns, trailing_stat
 from failscope.operators.labels import (
-    filter_fault_types, label_horizon, observation_gap_calendar_sample, observation_gap_sample,
+    filter_fault_types, label_horizon, label_lists, observation_gap_calendar_sample, observation_gap_sample,
 )
 from failscope.operators.windows import day_window, delta_ratio, filled_lag, latest_n
 
@@ -138,3 +138,17 @@ def test_partition_count_does_not_matter(spark, parts):
 def test_day_window_orders_by_day_number(spark):
     df = one_disk(spark).select("dt", F.count("*").over(day_window().rangeBetween(-2, 0)).alias("n"))
     assert [r.n for r in df.orderBy("dt").collect()] == [1, 2, 3, 1, 2, 3]
+
+
+def test_label_lists_hold_what_labelling_and_thinning_leave(spark):
+    keys = [("a", 1), ("b", 1), (None, 2), ("c", None)]
+    days = [(*k, D(2025, 1, 1) + dt.timedelta(days=n)) for k in keys for n in range(0, 60, 2)]
+    panel = spark.createDataFrame(days, "serial_number string, model int, dt date")
+    faults = spark.createDataFrame(
+        [("a", 1, D(2025, 2, 20), 3), ("a", 1, D(2025, 2, 20), 1), ("a", 1, D(2025, 3, 9), None), ("a", 1, D(2025, 3, 20), 2),
+         (None, 2, D(2025, 3, 1), 1), ("c", None, D(2025, 3, 1), 1)], "serial_number string, model int, fault_time date, tag int")
+    for gap in (0, 7, 500):
+        for where in (None, F.col("dt") > D(2025, 1, 9)):
+            expected = observation_gap_sample(label_horizon(panel, faults), gap, where=where)
+            got = label_lists(panel, faults, gap_rows=gap, where=where).select("*", F.inline("labels")).drop("labels")
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))

@@ -44,6 +44,12 @@ def test_training_rows_are_thinned_where_their_features_were_made(spark, sf_dir)
     assert p.count("Exchange hashpartitioning") <= 3
 
 
+def test_readings_are_sorted_once_for_all_features_and_labels(spark, sf_dir):
+    text = plan(labels.change_rate_training_set(spark, sf_dir))
+    # Two sorts find one reading per disk-day; the third serves every window.
+    assert len(re.findall(r"\bSort \[", text.split("BroadcastExchange")[0])) <= 3
+
+
 def test_code_of_the_wide_scan_can_be_compiled(spark, sf_dir, capsys):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
