@@ -124,9 +124,11 @@ def approx_binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- forest
-def _fit_forest(spark: SparkSession, data_dir: str, job: str, **params):
-    m, features, out = stored_matrix(spark, data_dir, job)
-    model = train_forest(m.where(F.col("split") == "train"), **params)
+def _fit_forest(spark: SparkSession, data_dir: str, job: str, splits=SPLITS[:1]):
+    """The forest of the training split, with the matrix of ``splits``. Splits
+    don't depend on each other, so others are only built where they are used."""
+    m, features, out = stored_matrix(spark, data_dir, job, splits)
+    model = train_forest(m.where(F.col("split") == "train"))
     return model, m, features, out
 
 
@@ -171,7 +173,7 @@ def train_change_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the change-rate regression forest on the training split, report
     train and validation AUC, and save the model with its feature list (the
     saved forest that the scoring jobs load)."""
-    model, m, features, out = _fit_forest(spark, data_dir, "train_change_rate_forest")
+    model, m, features, out = _fit_forest(spark, data_dir, "train_change_rate_forest", SPLITS)
     save_model(spark, model, features, saved_forest_path(spark, data_dir))
     aucs = _auc_row(score(model, m))
     return spark.createDataFrame([(aucs.get("train"), aucs.get("valid"), len(features))],

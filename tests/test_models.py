@@ -97,3 +97,9 @@ def test_validation_rows_do_not_need_the_training_split(spark, sf_dir):
     assert alone.exceptAll(expected).isEmpty()
     with pytest.raises(ValueError):
         models.validation_matrix(spark, sf_dir, "t_valid", names[1:])
+
+
+def test_a_forest_to_save_needs_the_training_split_only(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(models, "train_forest", lambda rows: rows.count())
+    rows, matrix, _, _ = models._fit_forest(spark, sf_dir, "t_fit")
+    assert rows == matrix.count() > 0
